@@ -39,3 +39,10 @@ def forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean holiday table of the landed lookups."""
     return holiday_table(landed(spark, tables_dir).holiday_responses)
+
+
+def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest clean record of every event id."""
+    from marquee.operators.current import newest_per_key
+
+    return newest_per_key(listings(spark, tables_dir))

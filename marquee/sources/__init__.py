@@ -9,6 +9,7 @@ from marquee.sources import schemas
 from marquee.sources.sinks import replace_table, write_json_snapshot
 from marquee.sources.tables import (
     LandedTables,
+    path_exists,
     read_json,
     read_table,
     scratch_dir,
@@ -16,6 +17,7 @@ from marquee.sources.tables import (
 
 __all__ = [
     "LandedTables",
+    "path_exists",
     "read_json",
     "read_table",
     "replace_table",

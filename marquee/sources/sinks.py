@@ -6,6 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# Timestamps in JSON snapshots: microseconds and the UTC offset, so they read
+# back as the same instants in any session time zone.
+SNAPSHOT_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def replace_table(
     df: DataFrame,
@@ -34,7 +38,7 @@ def write_json_snapshot(df: DataFrame, path: str) -> None:
     """
     (
         df.write.mode("overwrite")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timestampFormat", SNAPSHOT_TIMESTAMPS)
         .option("ignoreNullFields", "false")
         .json(path)
     )

@@ -24,6 +24,7 @@ def read_json(
     paths: str | Iterable[str],
     schema: StructType | str | None = None,
     multi_line: bool = False,
+    timestamp_format: str | None = None,
 ) -> DataFrame:
     """Read JSON Lines files, or files holding one single-line JSON array.
 
@@ -33,6 +34,8 @@ def read_json(
     the fields are inferred, which costs an extra pass over the data.
     """
     reader = spark.read.option("multiLine", multi_line)
+    if timestamp_format is not None:
+        reader = reader.option("timestampFormat", timestamp_format)
     if schema is not None:
         reader = reader.schema(schema)
     if isinstance(paths, str):
@@ -96,3 +99,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
             "or pass an explicit output path"
         )
     return f"{root.rstrip('/')}/marquee/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
