@@ -25,6 +25,8 @@ def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -39,8 +41,6 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
     return v
 
 
