@@ -20,7 +20,8 @@ WITH listings AS (
   WHERE test = false
 ), ranked AS (
   SELECT *, row_number() OVER (
-    PARTITION BY id ORDER BY fetched_at DESC, landed_at DESC, request_id DESC, page DESC) AS rn
+    PARTITION BY id ORDER BY fetched_at DESC, landed_at DESC, request_id DESC, page DESC,
+      description DESC NULLS LAST, info DESC NULLS LAST, name DESC NULLS LAST, please_note DESC NULLS LAST, url DESC NULLS LAST, venue_name DESC NULLS LAST, city DESC NULLS LAST, zip_code DESC NULLS LAST, start_date DESC NULLS LAST, start_time DESC NULLS LAST, event_type DESC NULLS LAST, genre DESC NULLS LAST, sub_genre DESC NULLS LAST, min_ticket_price DESC NULLS LAST, max_ticket_price DESC NULLS LAST, market DESC NULLS LAST, country DESC NULLS LAST) AS rn
   FROM listings
 ), current AS (
   SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
