@@ -1,9 +1,9 @@
 """Upserting clean listings into the current-listings table.
 
-The table keeps the newest record of every event id. Each merge writes a new
-version folder; the newest version with a success marker is the table, so a
-reader never sees a half-written merge and a failed merge leaves the previous
-version in place. Versions already superseded can be dropped by their owner.
+The table keeps the newest record of every event id and is stored as a
+:class:`~marquee.sources.versioned.VersionedTable`: each merge writes a new
+version, so a reader never sees a half-written merge and a failed merge
+leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -14,48 +14,25 @@ from marquee.functions import utc_date
 from marquee.operators.current import merge_newest, newest_per_key
 from marquee.plans import inputs
 from marquee.plans.jobs import CLEAN_LISTINGS_SCHEMA
-from marquee.sources import replace_table, scratch_dir
+from marquee.sources import scratch_dir
+from marquee.sources.versioned import VersionedTable
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def current_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, CLEAN_LISTINGS_SCHEMA)
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers under ``table`` whose write committed."""
-    fs, root = _jvm_fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = committed_versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.schema(CLEAN_LISTINGS_SCHEMA).parquet(f"{table}/v={versions[-1]:06d}")
-
-
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+def merge_batch(table: VersionedTable, batch: DataFrame, version: int | None = None) -> int:
     """Merge one batch of clean listings into the current table.
 
-    A row replaces the stored row of its id only when it is newer; merging
-    the same batch again leaves the same rows.
+    A row replaces the stored row of its id only when it is newer, so
+    merging the same batch again leaves the same rows. With ``version``
+    (a batch number) the merge reads the newest version before it, and a
+    replay of an already committed batch is skipped.
     """
-    current = read_current(spark, table)
+    current = table.read(before=version)
     merged = newest_per_key(batch) if current is None else merge_newest(current, batch)
-    versions = committed_versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{table}/v={nxt:06d}"
-    replace_table(merged, path)
-    return spark.read.schema(CLEAN_LISTINGS_SCHEMA).parquet(path)
+    return table.commit(merged, version)
 
 
 def current_listings_merge(
@@ -70,14 +47,14 @@ def current_listings_merge(
     ``batches`` splits the snapshot dates into that many consecutive groups,
     each merged as one batch; the result does not depend on it.
     """
-    table = out or scratch_dir(spark, "current_listings")
+    table = current_table(spark, out or scratch_dir(spark, "current_listings"))
     clean = inputs.listings(spark, tables_dir)
     if batches <= 1:
-        return merge_batch(spark, table, clean)
+        merge_batch(table, clean)
+        return table.read()
     day = utc_date("fetched_at")
     days = sorted(r.d for r in clean.select(day.alias("d")).distinct().collect())
     size = -(-len(days) // batches)
-    result = None
     for i in range(0, len(days), size):
-        result = merge_batch(spark, table, clean.where(day.isin(days[i : i + size])))
-    return result
+        merge_batch(table, clean.where(day.isin(days[i : i + size])))
+    return table.read()

@@ -1,0 +1,13 @@
+"""Streaming unpacking of landing search pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marquee.operators.pages import page_records
+
+
+def page_stream(pages: DataFrame) -> DataFrame:
+    """Event records of pages as they land; faults, empty pages and
+    unparsable bodies yield nothing and never stop the stream."""
+    return page_records(pages)

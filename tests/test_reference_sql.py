@@ -5,7 +5,18 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import backfill, forecasts, history, jobs, listings, merge, quality, responses, schedule
+from marquee.plans import (
+    backfill,
+    forecasts,
+    history,
+    jobs,
+    listings,
+    merge,
+    quality,
+    responses,
+    schedule,
+    streams,
+)
 from marquee.plans.sql import load, names
 from tests.oracle import assert_same_rows
 
@@ -73,6 +84,14 @@ QUERIES = {
     "forecasts_landing_job": jobs.forecasts_landing_job,
     "daily_refresh": jobs.daily_refresh,
     "schedule_backfill": backfill.schedule_backfill,
+    "listings_stream_clean": streams.listings_stream_clean,
+    "listings_stream_dedupe": streams.listings_stream_dedupe,
+    "listing_arrivals_hourly": streams.listing_arrivals_hourly,
+    "late_listings_stream": streams.late_listings_stream,
+    "current_listings_stream": streams.current_listings_stream,
+    "forecast_stream_latest": streams.forecast_stream_latest,
+    "page_stream_records": streams.page_stream_records,
+    "schedule_stream": streams.schedule_stream,
 }
 
 # Queries whose result order is part of their definition.
