@@ -5,6 +5,7 @@ code generation and never call Python per row.
 """
 
 from marquee.functions.dates import (
+    fetched_on,
     leading_local_date,
     strict_local_date,
     utc_date,
@@ -14,6 +15,7 @@ from marquee.functions.nested import first_element
 from marquee.functions.names import normal_name
 
 __all__ = [
+    "fetched_on",
     "first_element",
     "leading_local_date",
     "normal_name",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +58,17 @@ def week_start(d: Column | str) -> Column:
     """
     c = _col(d)
     return F.date_sub(c, F.pmod(F.dayofweek(c) + F.lit(5), F.lit(7)))
+
+
+def fetched_on(ts: Column | str, first: dt.date, last: dt.date | None = None) -> Column:
+    """True for instants whose UTC date lies from ``first`` to ``last``.
+
+    Written as a half-open range on the timestamp itself, with bounds given
+    as UTC instants, so Parquet row-group statistics (and partition pruning
+    on a timestamp-derived layout) can skip the rest of the table.
+    """
+    last = first if last is None else last
+    start = dt.datetime.combine(first, dt.time(), tzinfo=dt.timezone.utc)
+    end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    c = _col(ts)
+    return (c >= F.lit(start)) & (c < F.lit(end))

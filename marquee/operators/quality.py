@@ -103,15 +103,17 @@ def duplicate_listings(records: DataFrame) -> DataFrame:
     """Event ids listed more than once in one snapshot, and how many of those
     rows are exact copies of another.
 
-    Whole rows are first grouped by every column (NULLs equal, nested values
-    compared), which spreads the shuffle by the full row; the second grouping
-    by snapshot and id sees one row per distinct record.
+    Rows are compared through a SHA-256 fingerprint of the whole row (every
+    column, nested values included, NULL equal to NULL), so the shuffle
+    carries about 60 bytes per row instead of the row itself; copies are
+    counted per (snapshot, id, fingerprint) with partial aggregation, then
+    per (snapshot, id).
     """
-    cols = records.columns
-    distinct_rows = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = distinct_rows.groupBy(
-        utc_date("fetched_at").alias("snapshot_date"), "id"
-    ).agg(
+    keyed = records.select(
+        utc_date("fetched_at").alias("snapshot_date"), "id", row_fingerprint(records).alias("_row")
+    )
+    distinct_rows = keyed.groupBy("snapshot_date", "id", "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = distinct_rows.groupBy("snapshot_date", "id").agg(
         F.sum("_copies").alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),
     )
@@ -124,6 +126,13 @@ def duplicate_listings(records: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """32-byte SHA-256 of the row's JSON: equal rows (nested values
+    included, NULL equal to NULL) give equal fingerprints; distinct rows
+    collide with negligible probability (about 2^-128 per pair)."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+
+
 def late_arrivals(records: DataFrame, max_delay: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Records that landed more than ``max_delay`` after they were fetched."""
     delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")

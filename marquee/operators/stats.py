@@ -71,10 +71,12 @@ def price_history(listings: DataFrame) -> DataFrame:
     per (id, day).
     """
     order = ["fetched_at", "landed_at", "request_id", "page"]
-    rows = listings.distinct().select(
-        "id", *order, "min_ticket_price", "max_ticket_price",
-        utc_date("fetched_at").alias("_day"),
-    )
+    # Only the compared columns matter: rows equal in them are never a
+    # change after one another, so de-duplicating the narrow projection
+    # gives the same changes and shuffles far less than whole rows.
+    rows = listings.select(
+        "id", *order, "min_ticket_price", "max_ticket_price"
+    ).distinct().withColumn("_day", utc_date("fetched_at"))
     in_day = Window.partitionBy("id", "_day").orderBy(*order)
     rows = rows.select(
         "*",

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import utc_date
+from marquee.functions import fetched_on, utc_date
 from marquee.operators.holidays import holiday_table
 from marquee.operators.schedule import SCHEDULE_COLUMNS, SCHEDULE_ORDER, schedule_rows
 from marquee.plans import inputs
@@ -72,7 +72,7 @@ def schedule_backfill(
     holidays = holiday_table(landed(spark, tables_dir).holiday_responses)
     for i in range(0, len(pending), dates_per_job):
         group = pending[i : i + dates_per_job]
-        in_group = utc_date("fetched_at").isin(group)
+        in_group = fetched_on("fetched_at", group[0], group[-1]) & utc_date("fetched_at").isin(group)
         rows = schedule_rows(listings.where(in_group), forecasts.where(in_group), holidays)
         (
             rows.repartition("snapshot_date")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import first_element, utc_date
+from marquee.functions import fetched_on, first_element, utc_date
 from marquee.operators.forecasts import clean_forecasts
 from marquee.operators.grid import city_forecasts
 from marquee.operators.holidays import holiday_table, lookup_date
@@ -57,7 +57,7 @@ class Snapshot:
     days: int = 7
 
     def fetched(self, df: DataFrame) -> DataFrame:
-        return df.where(utc_date("fetched_at") == F.lit(self.as_of))
+        return df.where(fetched_on("fetched_at", self.as_of))
 
     def calendar(self, responses: DataFrame) -> DataFrame:
         first = self.as_of + dt.timedelta(days=1)

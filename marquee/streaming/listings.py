@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.current import merge_newest, newest_per_key
 from marquee.operators.listings import clean_listings
-from marquee.operators.quality import late_arrivals
+from marquee.operators.quality import late_arrivals, row_fingerprint
 from marquee.sources.versioned import VersionedTable
 
 
@@ -16,17 +16,11 @@ def clean_stream(records: DataFrame) -> DataFrame:
     return clean_listings(records)
 
 
-def row_fingerprint(df: DataFrame):
-    """SHA-256 of the whole row's JSON: equal rows (nested values included,
-    NULL equal to NULL) give equal fingerprints, and keeping 32 bytes per
-    distinct row instead of the row itself keeps the state store small."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-
-
 def dedupe_stream(records: DataFrame) -> DataFrame:
     """Drop rows equal in every column to a row already passed, however
     late they arrive; nothing is dropped for lateness, so the seen set has
-    no watermark and lives in checkpointed state."""
+    no watermark and lives in checkpointed state. The state keeps a 32-byte
+    fingerprint per distinct row instead of the row itself."""
     return (
         records.withColumn("_row", row_fingerprint(records))
         .dropDuplicates(["_row"])
