@@ -25,14 +25,16 @@ def cities_without_forecast(listings: DataFrame, forecasts: DataFrame) -> DataFr
 def forecast_coverage(listings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per city, how many listings found a day and a night forecast.
 
-    Each listing is flagged against the distinct keys of each slice, so a
-    listing with two matching periods still counts once.
+    Each listing is flagged against the distinct keys of each slice, merged
+    into one table with one row per key, so a listing with two matching
+    periods still counts once and the listings take part in a single join.
     """
     keys = ["snapshot_date", "start_date", "city"]
     day = day_periods(forecasts).select(*keys).distinct().withColumn("_day", F.lit(True))
     night = night_periods(forecasts).select(*keys).distinct().withColumn("_night", F.lit(True))
+    covered = day.join(night, keys, "full_outer")
     dated = with_snapshot_date(listings).where(F.col("city").isNotNull())
-    flagged = dated.join(day, keys, "left").join(night, keys, "left")
+    flagged = dated.join(covered, keys, "left")
     return flagged.groupBy("city").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count_if(F.col("_day").isNotNull()).alias("with_day"),

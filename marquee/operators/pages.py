@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import first_element
-from marquee.sources.schemas import EVENT_FIELDS, SEARCH_PAGE_BODY
+from marquee.sources.schemas import SEARCH_PAGE_BODY
 
 # Only the fields a page summary needs; Jackson skips the rest unparsed.
 _PAGE_SUMMARY_BODY = (

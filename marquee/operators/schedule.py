@@ -108,16 +108,33 @@ def holiday_lookup(listings: DataFrame, holidays: DataFrame, days: int = 7) -> D
     )
 
 
-def schedule_rows(listings: DataFrame, forecasts: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The schedule rows, unordered.
+def weather_pairs(forecasts: DataFrame) -> DataFrame:
+    """Every (day period, night period) pairing per snapshot, date and city.
+
+    A full outer join of the two slices on their key: a key with d day and
+    n night periods gives d x n pairs, or d (n) pairs with NULL night (day)
+    values when the other slice has none. Joining a listing to these pairs
+    gives exactly the rows of joining it to the day slice and then to the
+    night slice. The pairing happens on the small forecast side, per key,
+    and each pair is an output row the schedule needs anyway.
+    """
+    return day_periods(forecasts).join(night_periods(forecasts), SNAPSHOT_KEYS, "full_outer")
+
+
+def attach_weather(listings: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Listings with their day and night forecasts in one join.
 
-    The day and night lookups share their keys, so when neither forecast
-    slice is small enough to broadcast, the listings are shuffled once and
-    the second join reuses that partitioning.
+    One join of the large side instead of two: when the pairs are too big to
+    broadcast, the listings are shuffled once, and adaptive execution can
+    split a hot (snapshot, date, city) partition, which it cannot do between
+    two chained joins that share a partitioning.
     """
-    enriched = with_snapshot_date(listings)
-    enriched = attach_day_weather(enriched, forecasts)
-    enriched = attach_night_weather(enriched, forecasts)
+    return attach(listings, weather_pairs(forecasts), SNAPSHOT_KEYS)
+
+
+def schedule_rows(listings: DataFrame, forecasts: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The schedule rows, unordered."""
+    enriched = attach_weather(with_snapshot_date(listings), forecasts)
     enriched = attach_holidays(enriched, us_calendar(holidays))
     return enriched.select(*SCHEDULE_COLUMNS)
 
