@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions import strict_local_date
 from marquee.sources.schemas import HOLIDAY_BODY
 
 
@@ -69,6 +70,16 @@ def holiday_table(responses: DataFrame) -> DataFrame:
     )
 
 
+def calendar_from_snapshot(raw: DataFrame, country: str = "US") -> DataFrame:
+    """A raw holiday snapshot (``date`` text, ``holidays`` list) as holiday
+    table rows of ``country``; a malformed date becomes NULL and stays."""
+    return raw.select(
+        F.lit(country).alias("country"),
+        strict_local_date("date").alias("date"),
+        "holidays",
+    )
+
+
 def date_range(spark: SparkSession, first: dt.date, last: dt.date, name: str = "date") -> DataFrame:
     """One row per date from ``first`` to ``last`` inclusive."""
     return spark.range(1).select(

@@ -74,9 +74,13 @@ def schedule_backfill(
         group = pending[i : i + dates_per_job]
         in_group = fetched_on("fetched_at", group[0], group[-1]) & utc_date("fetched_at").isin(group)
         rows = schedule_rows(listings.where(in_group), forecasts.where(in_group), holidays)
+        # Range partitions on (date, schedule order) split a large date
+        # across several tasks, each writing one sorted file into the date's
+        # folder, so no single task writes a hot date alone.
+        order = [F.col(c).asc_nulls_first() for c in ("snapshot_date", *SCHEDULE_ORDER)]
         (
-            rows.repartition("snapshot_date")
-            .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in SCHEDULE_ORDER])
+            rows.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")

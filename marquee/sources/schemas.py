@@ -90,6 +90,9 @@ FORECAST_BODY = (
 )
 HOLIDAY_BODY = "ARRAY<STRUCT<name: STRING>>"
 
+# A raw holiday snapshot: one row per date looked up, with its names.
+RAW_HOLIDAYS = "date STRING, holidays ARRAY<STRING>"
+
 # Landed tables by name, as stored in a folder of landed tables.
 LANDED = {
     "listing_records": LISTING_RECORDS,

@@ -189,3 +189,29 @@ def test_horizon_is_eight_whole_days(spark):
     )
     kept = sorted(r.start_date for r in within_horizon(listings).collect())
     assert kept == [D(2022, 11, 7), D(2022, 11, 14)]
+
+
+def test_raw_holiday_snapshot_to_calendar(spark, tmp_folder):
+    from marquee.operators.holidays import calendar_from_snapshot
+
+    rows = [{"date": d, "holidays": names} for d, names in R.HOLIDAYS] + [{"date": "TBA", "holidays": None}]
+    path = R.write_json_array(tmp_folder, "holidays", rows)
+    cal = calendar_from_snapshot(read_json(spark, path, schemas.RAW_HOLIDAYS)).collect()
+    got = {r.date: r.holidays for r in cal}
+    assert got[D(2022, 11, 11)] == ["Veterans Day", "Local Day"] and got[D(2022, 11, 7)] == []
+    assert None in got and len(cal) == 8 and {r.country for r in cal} == {"US"}
+
+
+def test_landed_snapshot_round_trip_cleans_like_pages(spark, small_dir, tmp_folder):
+    from marquee.operators.pages import page_event_records
+    from marquee.plans import jobs
+    from marquee.plans.inputs import landed
+    from marquee.sources.sinks import SNAPSHOT_TIMESTAMPS
+
+    jobs.listings_landing_job(spark, small_dir, tmp_folder)
+    snap = read_json(spark, f"{tmp_folder}/records", jobs.RECORD_SNAPSHOT_SCHEMA,
+                     timestamp_format=SNAPSHOT_TIMESTAMPS)
+    direct = page_event_records(landed(spark, small_dir).listing_pages)
+    a = sorted(map(repr, clean_listings(snap).collect()))
+    b = sorted(map(repr, clean_listings(direct).collect()))
+    assert a == b and len(a) > 0
