@@ -74,12 +74,12 @@ def schedule_backfill(
         group = pending[i : i + dates_per_job]
         in_group = fetched_on("fetched_at", group[0], group[-1]) & utc_date("fetched_at").isin(group)
         rows = schedule_rows(listings.where(in_group), forecasts.where(in_group), holidays)
-        # Range partitions on (date, schedule order) split a large date
-        # across several tasks, each writing one sorted file into the date's
-        # folder, so no single task writes a hot date alone.
+        # Rebalance by date: rows of a date meet in the tasks writing its
+        # folder, and adaptive execution splits a date too large for one
+        # task (and merges small ones) without a sampling pass over the join.
         order = [F.col(c).asc_nulls_first() for c in ("snapshot_date", *SCHEDULE_ORDER)]
         (
-            rows.repartitionByRange(*order)
+            rows.hint("rebalance", "snapshot_date")
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
