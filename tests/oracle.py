@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB and comparing rows with Spark's."""
+"""Running expected-result SQL in DuckDB and comparing rows with Spark's."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running
+"""Every query with expected-result SQL returns the same rows as DuckDB running
 that SQL over the same landed tables."""
 
 from __future__ import annotations
@@ -100,15 +100,15 @@ ORDERED = {"schedule_first_rows"}
 WITH_SQL = [n for n in names() if n in QUERIES]
 
 
-def test_every_reference_sql_has_a_query():
+def test_every_expected_sql_has_a_query():
     assert set(names()) <= set(QUERIES), set(names()) - set(QUERIES)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_reference_sql(spark, mid_dir, name):
+def test_matches_expected_sql(spark, mid_dir, name):
     assert_same_rows(QUERIES[name](spark, mid_dir), load(name), mid_dir, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), load(name), odd_dir, ordered=name in ORDERED)

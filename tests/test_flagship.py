@@ -1,4 +1,4 @@
-"""The clean listings, clean forecasts and schedule against reference SQL."""
+"""The clean listings, clean forecasts and schedule against expected-result SQL."""
 
 from __future__ import annotations
 

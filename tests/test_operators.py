@@ -142,6 +142,7 @@ def test_null_day_flag_is_in_neither_slice(spark, tmp_folder):
 
 
 def _pages(spark, bodies):
+    # Page rows made up for the tests around hand-written bodies.
     rows = [(i, "rq", "US", 6, page, dt.datetime(2022, 11, 6, 10, i, tzinfo=dt.timezone.utc), 200, body)
             for i, (page, body) in enumerate(bodies)]
     return spark.createDataFrame(rows, schemas.LISTING_PAGES)
@@ -167,6 +168,8 @@ def test_missing_middle_page_and_faults(spark):
 
 
 def test_holiday_bodies(spark):
+    # Lookups made up for the test: an empty answer, a repeated name, a
+    # rate-limit error and an impossible date.
     rows = [("US", 2022, 11, d, dt.datetime(2022, 11, 1, tzinfo=dt.timezone.utc), s, body)
             for d, s, body in [(7, 200, "[]"), (8, 200, '[{"name":"A"},{"name":"A"}]'),
                                (9, 429, '{"error":{}}'), (31, 200, "[]")]]

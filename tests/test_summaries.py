@@ -1,5 +1,5 @@
 """Queries whose result is checked against brute-force Python versions or
-their contract bounds rather than reference SQL."""
+their stated bounds rather than expected-result SQL."""
 
 from __future__ import annotations
 
