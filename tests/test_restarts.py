@@ -117,3 +117,51 @@ def test_dedupe_stream_across_restarts(spark, small_dir, tmp_folder):
     again = streams.listings_stream_dedupe(spark, small_dir, tmp_folder)
     raw = inputs.landed(spark, small_dir).listing_records
     assert out.count() == again.count() == raw.distinct().count()
+
+
+def test_dedupe_drops_repeats_arriving_after_a_restart(spark, small_dir, tmp_folder):
+    landing = os.path.join(tmp_folder, "landing")
+    os.makedirs(landing)
+    staged = os.path.join(tmp_folder, "staged")
+    os.makedirs(staged)
+    files = _land_in_batches(spark, small_dir, staged)
+    out, ckpt = os.path.join(tmp_folder, "out"), os.path.join(tmp_folder, "ckpt")
+
+    def run():
+        stream = landed_stream(spark, landing, schemas.LISTING_RECORDS, "listing_records*.parquet", 2)
+        run_until_done(append_to_table(lstreams.dedupe_stream(stream), out, ckpt))
+
+    first = files[: len(files) // 2]
+    for f in first:
+        os.rename(os.path.join(staged, f), os.path.join(landing, f))
+    run()
+    # The same early files land again under new names, as a retried upload
+    # would, followed by the rest.
+    raw = inputs.landed(spark, small_dir).listing_records
+    again = spark.read.schema(schemas.LISTING_RECORDS).parquet(*[os.path.join(landing, f) for f in first])
+    again.coalesce(1).write.parquet(os.path.join(tmp_folder, "retry"))
+    for name in os.listdir(os.path.join(tmp_folder, "retry")):
+        if name.endswith(".parquet"):
+            os.rename(os.path.join(tmp_folder, "retry", name), os.path.join(landing, "listing_records_retry.parquet"))
+    for f in files[len(files) // 2:]:
+        os.rename(os.path.join(staged, f), os.path.join(landing, f))
+    run()
+    assert _multiset(spark.read.parquet(out)) == _multiset(raw.distinct())
+
+
+def test_watermarked_hours_are_exact_once_closed(spark, small_dir, tmp_folder):
+    import datetime as dt
+
+    out = streams.fetched_hourly_watermarked(spark, small_dir, tmp_folder).collect()
+    raw = inputs.landed(spark, small_dir).listing_records
+    exact = {
+        (r.w, r.market): r.n
+        for r in raw.groupBy(F.window("fetched_at", "1 hour").start.alias("w"), "market")
+        .agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    latest = raw.agg(F.max("fetched_at")).first()[0]
+    watermark = latest - dt.timedelta(days=2)
+    emitted = {(r.window_start, r.market): r.records for r in out}
+    assert emitted and all(exact[k] == v for k, v in emitted.items())
+    closed = {k for k in exact if k[0] + dt.timedelta(hours=1) <= watermark}
+    assert closed <= set(emitted)
