@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import first_element, normal_name, utc_date
-from marquee.operators.schedule import day_periods, night_periods, with_snapshot_date
+from marquee.operators.schedule import with_snapshot_date
 
 
 def cities_without_forecast(listings: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -25,14 +25,20 @@ def cities_without_forecast(listings: DataFrame, forecasts: DataFrame) -> DataFr
 def forecast_coverage(listings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per city, how many listings found a day and a night forecast.
 
-    Each listing is flagged against the distinct keys of each slice, merged
-    into one table with one row per key, so a listing with two matching
-    periods still counts once and the listings take part in a single join.
+    Each listing is flagged against one row per (snapshot, date, city)
+    saying whether a day and a night period exist, so a listing with two
+    matching periods still counts once and the listings take part in a
+    single join.
     """
     keys = ["snapshot_date", "start_date", "city"]
-    day = day_periods(forecasts).select(*keys).distinct().withColumn("_day", F.lit(True))
-    night = night_periods(forecasts).select(*keys).distinct().withColumn("_night", F.lit(True))
-    covered = day.join(night, keys, "full_outer")
+    covered = (
+        forecasts.where(F.col("is_daytime").isNotNull())
+        .groupBy(utc_date("fetched_at").alias("snapshot_date"), "start_date", "city")
+        .agg(
+            F.max(F.when(F.col("is_daytime"), F.lit(True))).alias("_day"),
+            F.max(F.when(~F.col("is_daytime"), F.lit(True))).alias("_night"),
+        )
+    )
     dated = with_snapshot_date(listings).where(F.col("city").isNotNull())
     flagged = dated.join(covered, keys, "left")
     return flagged.groupBy("city").agg(

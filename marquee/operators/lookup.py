@@ -32,3 +32,4 @@ def attach(
         cond = cond & k
     joined = facts.join(dimension, cond & condition, "left")
     return joined.drop(*[dimension[k] for k in on])
+

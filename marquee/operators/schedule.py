@@ -111,14 +111,45 @@ def holiday_lookup(listings: DataFrame, holidays: DataFrame, days: int = 7) -> D
 def weather_pairs(forecasts: DataFrame) -> DataFrame:
     """Every (day period, night period) pairing per snapshot, date and city.
 
-    A full outer join of the two slices on their key: a key with d day and
-    n night periods gives d x n pairs, or d (n) pairs with NULL night (day)
-    values when the other slice has none. Joining a listing to these pairs
-    gives exactly the rows of joining it to the day slice and then to the
-    night slice. The pairing happens on the small forecast side, per key,
-    and each pair is an output row the schedule needs anyway.
+    A key with d day and n night periods gives d x n pairs, or d (n) pairs
+    with NULL night (day) values when the other slice has none; a listing
+    joined to these pairs gets exactly the rows of joining it to the day
+    slice and then to the night slice. The periods of one city, date and
+    snapshot (a few per fetch) are gathered per key and expanded with
+    ``explode_outer``; every pair built is an output row the schedule needs.
+    Spark estimates this aggregate near the size of the forecast scan, so
+    the planner broadcasts it while it is small and shuffles beyond that.
     """
-    return day_periods(forecasts).join(night_periods(forecasts), SNAPSHOT_KEYS, "full_outer")
+    periods = forecasts.where(
+        F.col("is_daytime").isNotNull()
+        & F.col("start_date").isNotNull()
+        & F.col("city").isNotNull()
+    ).select(
+        utc_date("fetched_at").alias("snapshot_date"),
+        "start_date",
+        "city",
+        "is_daytime",
+        F.struct("temperature", "short_forecast").alias("_p"),
+    )
+    # Grouping by one struct column leaves the pairs partitioned by that
+    # struct, not by the join keys. A shuffled join then reads both sides
+    # through its own exchanges, which is what lets adaptive execution split
+    # a hot key of the listings; a broadcast join is unaffected.
+    grouped = periods.groupBy(F.struct(*SNAPSHOT_KEYS).alias("_key")).agg(
+        F.collect_list(F.when(F.col("is_daytime"), F.col("_p"))).alias("_day"),
+        F.collect_list(F.when(~F.col("is_daytime"), F.col("_p"))).alias("_night"),
+    ).select("_key.*", "_day", "_night")
+    return (
+        grouped.select(*SNAPSHOT_KEYS, "_night", F.explode_outer("_day").alias("_d"))
+        .select(*SNAPSHOT_KEYS, "_d", F.explode_outer("_night").alias("_n"))
+        .select(
+            *SNAPSHOT_KEYS,
+            F.col("_d.temperature").alias("daytime_temperature"),
+            F.col("_d.short_forecast").alias("daytime_forecast"),
+            F.col("_n.temperature").alias("night_temperature"),
+            F.col("_n.short_forecast").alias("night_forecast"),
+        )
+    )
 
 
 def attach_weather(listings: DataFrame, forecasts: DataFrame) -> DataFrame:
