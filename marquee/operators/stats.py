@@ -187,3 +187,31 @@ def holiday_event_counts(holidays: DataFrame, current: DataFrame, country: str =
     return names.join(per_date, "date", "left").select(
         "date", "holiday", F.coalesce(F.col("events"), F.lit(0).cast("bigint")).alias("events")
     )
+
+
+def venue_double_bookings(listings: DataFrame) -> DataFrame:
+    """Venue slots listing several distinct events at once.
+
+    Per snapshot, venue (name and city, exact) and local start date and
+    time, the slots where more than one distinct event id is listed: an
+    event re-issued under a new id, or a scheduling error. Rows without a
+    venue, date or time are left out. A grouped aggregate, partial per task.
+    """
+    slots = listings.where(
+        F.col("venue_name").isNotNull()
+        & F.col("start_date").isNotNull()
+        & F.col("start_time").isNotNull()
+    )
+    return (
+        slots.groupBy(
+            utc_date("fetched_at").alias("snapshot_date"),
+            "venue_name", "city", "start_date", "start_time",
+        )
+        .agg(
+            F.count_distinct("id").alias("events"),
+            F.count(F.lit(1)).alias("listings"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+        .where(F.col("events") > 1)
+    )

@@ -24,6 +24,11 @@ def venue_rankings(spark: SparkSession, tables_dir: str, top: int = 10) -> DataF
     return stats.venue_rankings(inputs.listings(spark, tables_dir), top)
 
 
+def venue_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venue slots listing several distinct events at the same time."""
+    return stats.venue_double_bookings(inputs.listings(spark, tables_dir))
+
+
 def listing_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.listing_lifespan(inputs.listings(spark, tables_dir))
 

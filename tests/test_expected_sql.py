@@ -67,6 +67,7 @@ QUERIES = {
     "genre_daily_counts": history.genre_daily_counts,
     "venue_rankings": history.venue_rankings,
     "listing_lifespan": history.listing_lifespan,
+    "venue_double_bookings": history.venue_double_bookings,
     "price_history": history.price_history,
     "forecast_revisions": history.forecast_revisions,
     "forecast_lead_drift": history.forecast_lead_drift,
