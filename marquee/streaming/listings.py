@@ -28,14 +28,14 @@ def dedupe_stream(records: DataFrame) -> DataFrame:
     )
 
 
-def arrivals_hourly(records: DataFrame, state_delay: str = "1 hour") -> DataFrame:
+def arrivals_hourly(records: DataFrame) -> DataFrame:
     """Rows landed per market in each UTC hour (tumbling windows on
     landed_at, aligned to whole hours).
 
-    Rows arrive in landing order, so none is late; the watermark only lets
-    Spark drop the state of hours that can no longer change.
+    No watermark: a file landing out of order still counts in full. The
+    state is one running count per hour and market, so it stays small.
     """
-    return records.withWatermark("landed_at", state_delay).groupBy(F.window("landed_at", "1 hour"), "market").agg(
+    return records.groupBy(F.window("landed_at", "1 hour"), "market").agg(
         F.count(F.lit(1)).alias("records")
     ).select(F.col("window.start").alias("window_start"), "market", "records")
 
