@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from marquee.functions import first_element, leading_local_date, strict_local_date, utc_date
 
@@ -103,14 +104,14 @@ def duplicate_listings(records: DataFrame) -> DataFrame:
     """Event ids listed more than once in one snapshot, and how many of those
     rows are exact copies of another.
 
-    Rows are compared through a SHA-256 fingerprint of the whole row (every
-    column, nested values included, NULL equal to NULL), so the shuffle
-    carries about 60 bytes per row instead of the row itself; copies are
-    counted per (snapshot, id, fingerprint) with partial aggregation, then
-    per (snapshot, id).
+    Rows are compared through a hash of the whole row (every column,
+    nested values included, NULL equal to NULL), so the shuffle carries a
+    few dozen bytes per row instead of the row itself; copies are counted
+    per (snapshot, id, hash) with partial aggregation, then per
+    (snapshot, id). Rows are only ever compared within one snapshot and id.
     """
     keyed = records.select(
-        utc_date("fetched_at").alias("snapshot_date"), "id", row_fingerprint(records).alias("_row")
+        utc_date("fetched_at").alias("snapshot_date"), "id", row_hash(records).alias("_row")
     )
     distinct_rows = keyed.groupBy("snapshot_date", "id", "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy("snapshot_date", "id").agg(
@@ -126,6 +127,24 @@ def duplicate_listings(records: DataFrame) -> DataFrame:
     )
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A 96-bit hash of the whole row for comparing rows within small groups.
+
+    Scalar columns are hashed as they are, each with its NULL flag, since
+    Spark's hashes skip NULLs; nested columns are hashed through their JSON,
+    which spells out NULL elements. Two different hash functions (64-bit
+    xxHash and 32-bit Murmur3) make a collision inside one group practically
+    impossible while costing far less than a cryptographic digest.
+    """
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            c = F.to_json(c)
+        parts += [c, c.isNull()]
+    return F.struct(F.xxhash64(*parts).alias("x"), F.hash(*parts).alias("m"))
+
+
 def row_fingerprint(df: DataFrame) -> Column:
     """32-byte SHA-256 of the row's JSON: equal rows (nested values
     included, NULL equal to NULL) give equal fingerprints; distinct rows
