@@ -66,9 +66,10 @@ def price_history(listings: DataFrame) -> DataFrame:
 
     The ordering is split in two levels so that an event listed very often
     is never sorted in a single task: prices are compared within each
-    (id, snapshot date) first, and each day's first row is then compared
-    with the last row of the id's previous listed day, from one summary row
-    per (id, day).
+    (id, fetch hour) first, and each hour's first row is then compared with
+    the last row of the id's previous listed hour, from one summary row per
+    (id, hour). Any time-ordered bucketing gives the same changes; hours of
+    the epoch keep buckets small and independent of the session zone.
     """
     order = ["fetched_at", "landed_at", "request_id", "page"]
     # Only the compared columns matter: rows equal in them are never a
@@ -76,29 +77,31 @@ def price_history(listings: DataFrame) -> DataFrame:
     # gives the same changes and shuffles far less than whole rows.
     rows = listings.select(
         "id", *order, "min_ticket_price", "max_ticket_price"
-    ).distinct().withColumn("_day", utc_date("fetched_at"))
-    in_day = Window.partitionBy("id", "_day").orderBy(*order)
+    ).distinct().withColumn(
+        "_bucket", F.floor(F.unix_micros("fetched_at") / F.lit(3_600_000_000)).cast("long")
+    )
+    in_bucket = Window.partitionBy("id", "_bucket").orderBy(*order)
     rows = rows.select(
         "*",
-        F.lag("min_ticket_price").over(in_day).alias("_pmin"),
-        F.lag("max_ticket_price").over(in_day).alias("_pmax"),
-        F.row_number().over(in_day).alias("_pos"),
+        F.lag("min_ticket_price").over(in_bucket).alias("_pmin"),
+        F.lag("max_ticket_price").over(in_bucket).alias("_pmax"),
+        F.row_number().over(in_bucket).alias("_pos"),
     )
-    last_of_day = rows.groupBy("id", "_day").agg(
+    last_of_bucket = rows.groupBy("id", "_bucket").agg(
         F.max_by(
             F.struct(F.col("min_ticket_price").alias("lmin"), F.col("max_ticket_price").alias("lmax")),
             F.struct(*order),
         ).alias("_last")
     )
-    by_day = Window.partitionBy("id").orderBy("_day")
-    carried = last_of_day.select(
-        "id", "_day", F.lag("_last").over(by_day).alias("_prev_day")
+    by_bucket = Window.partitionBy("id").orderBy("_bucket")
+    carried = last_of_bucket.select(
+        "id", "_bucket", F.lag("_last").over(by_bucket).alias("_prev_bucket")
     )
-    joined = rows.join(carried, ["id", "_day"], "left")
-    first_in_day = F.col("_pos") == 1
-    prev_min = F.when(first_in_day, F.col("_prev_day.lmin")).otherwise(F.col("_pmin"))
-    prev_max = F.when(first_in_day, F.col("_prev_day.lmax")).otherwise(F.col("_pmax"))
-    is_first = first_in_day & F.col("_prev_day").isNull()
+    joined = rows.join(carried, ["id", "_bucket"], "left")
+    first_in_bucket = F.col("_pos") == 1
+    prev_min = F.when(first_in_bucket, F.col("_prev_bucket.lmin")).otherwise(F.col("_pmin"))
+    prev_max = F.when(first_in_bucket, F.col("_prev_bucket.lmax")).otherwise(F.col("_pmax"))
+    is_first = first_in_bucket & F.col("_prev_bucket").isNull()
     changed = is_first | ~(
         F.col("min_ticket_price").eqNullSafe(prev_min) & F.col("max_ticket_price").eqNullSafe(prev_max)
     )
