@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+import tempfile
 import uuid
 from collections.abc import Iterable
 
@@ -86,21 +89,41 @@ class LandedTables:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables, checkpoints and state written by a run.
 
-    It lies under the shared checkpoint folder the session names in
-    ``spark.checkpoint.dir`` (or the one set on the SparkContext), never on
-    a machine-local disk, so any executor can read what another wrote.
+    It lies under the shared folder the session names in
+    ``spark.checkpoint.dir`` (or the one set on the SparkContext), so any
+    executor can read what another wrote. Without that setting the folder
+    lies in the user's home on Hadoop's default file system; where that is a
+    machine's own disk, only a local session may use it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared folder for written tables: set spark.checkpoint.dir "
-            "or pass an explicit output path"
-        )
+        jvm = spark.sparkContext._jvm
+        fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.getScheme() != "file":
+            root = f"{fs.getHomeDirectory().toString()}/.marquee-scratch"
+        elif re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            root = f"{tempfile.gettempdir()}/marquee-{os.getpid()}"
+        else:
+            raise RuntimeError(
+                "no shared folder for written tables: set spark.checkpoint.dir "
+                "or pass an explicit output path"
+            )
     return f"{root.rstrip('/')}/marquee/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and read it back.
+
+    The result has a short plan and a size Spark knows before it joins, and
+    it outlives the executors that made it.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
