@@ -31,9 +31,9 @@ PRIME = (1 << 61) - 1
 
 
 def _places(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per line with words: its place and its normalised text."""
+    """One row per line with words: its place and its text as written."""
     spread = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("copy"), F.posexplode(lines(F.col(text))).alias("line_no", "raw"))
-    return spread.select(F.struct("id", "copy", "line_no").alias("place"), normal_line(F.col("raw")).alias("words_line")).where("words_line != ''")
+    return spread.where(F.btrim("raw", F.lit(BLANKS)) != "").select(F.struct("id", "copy", "line_no").alias("place"), "raw")
 
 
 def _line_key(line: Column) -> Column:
@@ -112,12 +112,12 @@ def _near_lines(docs: DataFrame, distinct: DataFrame, doc_id: str, text: str) ->
     halves = distinct.where("halves IS NOT NULL").select("line", "place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line.h").alias("a"), F.max("line.h").alias("b")).where("a != b").select("half")
     possible = halves.join(sized(shared, "shared_halves"), "half").select("line", "place").distinct()
+    wanted = sized(possible, "possible_lines")
+    # Rows alike in id and text share their places, so a line may be met twice.
     texts = keep(
         _places(docs, doc_id, text)
-        .select(_line_key(F.col("words_line")).alias("line"), "place", F.split("words_line", " ").alias("words"))
-        .join(sized(possible, "possible_lines").withColumnRenamed("place", "first"), "line")
-        .where(F.col("place") == F.col("first"))
-        .select("line", "place", "words")
+        .join(wanted, "place")
+        .select("line", "place", F.split(normal_line(F.col("raw")), " ").alias("words"))
         .dropDuplicates(["line"]),
         "line_texts",
     )
@@ -156,9 +156,10 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     rows alike in id and text are one document and keep the same lines; a null text
     stays null.
     """
-    places = _places(docs, doc_id, text)
     distinct = keep(
-        places.select(_line_key(F.col("words_line")).alias("line"), "place", _halves(F.col("words_line")).alias("halves"))
+        _places(docs, doc_id, text)
+        .select("place", normal_line(F.col("raw")).alias("normal"))
+        .select(_line_key(F.col("normal")).alias("line"), "place", _halves(F.col("normal")).alias("halves"))
         .groupBy("line")
         .agg(F.min("place").alias("place"), F.any_value("halves").alias("halves")),
         "distinct_lines",

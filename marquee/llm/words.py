@@ -39,7 +39,7 @@ def lines(text: Column) -> Column:
 
 def normal_line(line: Column) -> Column:
     """A line as compared with others: lower case, single spaces, trimmed."""
-    return F.lower(F.regexp_replace(F.btrim(line, F.lit(BLANKS)), BLANK_RUN, " "))
+    return F.lower(F.regexp_replace(F.btrim(line, F.lit(BLANKS)), "[ \\t-\\r]{2,}|[\\t-\\r]", " "))
 
 
 def documents(spark, tables_dir: str) -> DataFrame:
