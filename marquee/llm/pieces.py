@@ -20,6 +20,7 @@ import functools
 import heapq
 import os
 import re
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from marquee.llm.words import documents
 
 MARK = "▁"
 CHUNK = re.compile(r"\n| *[^ \n]+| +")
-VARIANTS = 4
-KEPT_WORDS = 400_000
+VARIANTS = 2
+KEPT_WORDS = 1_200_000
 STEP, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
@@ -42,22 +43,22 @@ class PieceModel:
 
     def __init__(self, path: str, rate: float, seed: int):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.ids: dict[str, int] = {}
+        self.packed: dict[str, bytes] = {}
         self.ranks: dict[str, float] = {}
         self.bytes_of: list[bytes] = []
-        self.byte_ids = [0] * 256
+        self.packed_bytes = [b""] * 256
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.byte_ids[int(piece[3:5], 16)] = i
+                self.packed_bytes[int(piece[3:5], 16)] = pack("<i", i)
                 self.bytes_of.append(bytes([int(piece[3:5], 16)]))
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                self.ids[piece] = i
+                self.packed[piece] = pack("<i", i)
                 self.ranks[piece] = -model.get_score(i)
                 self.bytes_of.append(piece.replace(MARK, " ").encode())
-        if any("\n" in p or MARK in p.lstrip(MARK) for p in self.ids):
+        if any("\n" in p or MARK in p.lstrip(MARK) for p in self.packed):
             raise ValueError(f"{path}: pieces that reach over a space or line break cannot be encoded word by word")
         self.skip_below = int(rate * (1 << 32))
         self.seed = seed
@@ -65,15 +66,14 @@ class PieceModel:
 
     def split(self, chunk: str, variant: int) -> bytes:
         """Ids of one word with the spaces before it, as 32-bit integers."""
-        symbols: list[str | None] = [MARK if c == " " else "" if c == MARK else c for c in chunk]
-        originals = chunk
+        # A space mark in the text itself becomes a character no piece has.
+        written = chunk.replace(MARK, "\n").replace(" ", MARK)
+        symbols: list[str | None] = list(written)
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        ranks, agenda = self.ranks, []
-        for i in range(n - 1):
-            pair = symbols[i] + symbols[i + 1]
-            if symbols[i] and symbols[i + 1] and pair in ranks:
-                agenda.append((ranks[pair], i, pair))
+        ranks = self.ranks
+        pairs = map(str.__add__, written, written[1:])
+        agenda = [(ranks[pair], i, pair) for i, pair in enumerate(pairs) if pair in ranks]
         heapq.heapify(agenda)
         state = xxhash.xxh64_intdigest(chunk, self.seed * VARIANTS + variant) if self.skip_below else 0
         while agenda:
@@ -89,20 +89,19 @@ class PieceModel:
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-                if symbols[k] and (joined := pair + symbols[k]) in ranks:
+                if (joined := pair + symbols[k]) in ranks:
                     heapq.heappush(agenda, (ranks[joined], i, joined))
             h = before[i]
-            if h >= 0 and symbols[h] and (joined := symbols[h] + pair) in ranks:
+            if h >= 0 and (joined := symbols[h] + pair) in ranks:
                 heapq.heappush(agenda, (ranks[joined], h, joined))
-        out: list[int] = []
-        for i, symbol in enumerate(symbols):
-            if symbol is None:
-                continue
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            else:
-                out.extend(self.byte_ids[b] for b in originals[i].encode())
-        return np.array(out, "<i4").tobytes()
+        packed = self.packed
+        return b"".join(
+            [
+                packed[symbol] if symbol in packed else b"".join([self.packed_bytes[b] for b in original.encode()])
+                for symbol, original in zip(symbols, chunk)
+                if symbol is not None
+            ]
+        )
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
         """Ids of a text; ``key`` shifts which variants its words get."""
