@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A calendar date written year-month-day: four-digit year, month and day of
 # one or two digits ('2026-03-09' and '2026-3-9' are both accepted).
-YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

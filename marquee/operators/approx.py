@@ -1,6 +1,6 @@
 """Approximate summaries for monitoring very large histories.
 
-Sketch-based aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna
+Sketch-based aggregates (theta sketches for distinct counts, Greenwald-Khanna
 for quantiles) merge per task, so their cost is one small state per group and
 task however many rows a group holds.
 """
@@ -10,36 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is at most this are recounted exactly; the
-# recount only keeps one row per (group, id) per task.
-EXACT_BELOW = 1000
+# Hash values a distinct-count sketch keeps, as a power of two. Groups with fewer
+# distinct ids are counted exactly; above, the error is around one percent.
+SKETCH_LOG = 14
 # Accuracy of the quantile sketch: rank error at most 1/ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_events_approx(records: DataFrame, group: str = "market", key: str = "id") -> DataFrame:
-    """Rows and estimated distinct ids per group.
-
-    The estimate is within a few percent; groups small enough that the
-    sketch may be off by one are recounted exactly, restricted to those
-    groups by a semi join against the (one row per group) estimate.
-    """
-    estimate = records.groupBy(group).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct(key, DISTINCT_RSD).alias("_approx"),
-    )
-    small = estimate.where(F.col("_approx") <= EXACT_BELOW).select(group)
-    exact = (
-        records.join(small, group, "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(key).alias("_exact"))
-    )
-    return estimate.join(exact, group, "left").select(
-        group,
-        "records",
-        F.coalesce(F.col("_exact"), F.col("_approx")).alias("approx_events"),
+    """Rows and estimated distinct ids per group, in one pass."""
+    sketch = F.theta_sketch_agg(key, SKETCH_LOG)
+    return records.groupBy(group).agg(
+        F.count(F.lit(1)).alias("records"), F.theta_sketch_estimate(sketch).alias("approx_events")
     )
 
 

@@ -149,7 +149,8 @@ def row_fingerprint(df: DataFrame) -> Column:
     """32-byte SHA-256 of the row's JSON: equal rows (nested values
     included, NULL equal to NULL) give equal fingerprints; distinct rows
     collide with negligible probability (about 2^-128 per pair)."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), exact), 256))
 
 
 def late_arrivals(records: DataFrame, max_delay: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:

@@ -8,40 +8,17 @@ No pairs are ever built. Per show key, the distinct start dates are cut
 into runs of consecutive days (a gaps-and-islands window over one row per
 key and date, so it is bounded by the calendar, not by the number of
 listings). Every id on a run's dates belongs to that run, which gives a
-bipartite graph of ids and runs with one edge per (id, run). Edges of an id
-alone in its run are finished single-id series and are set aside; on the rest,
-components are found by alternating min-label propagation between ids and
-runs, writing the labels out each round so the plan never grows with the
-number of rounds.
+bipartite graph of ids and runs with one edge per (id, run). Its connected
+components are the series.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import normal_name
-from marquee.sources.tables import scratch_dir
-
-MAX_ROUNDS = 100
-
-
-class _Rounds:
-    """Materialises each round's table as Parquet in a fresh folder under
-    the shared checkpoint folder: one job per round, a short plan for the
-    next round, and results that survive the loss of any executor."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.root = scratch_dir(spark, "event_series")
-        self.n = 0
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        path = f"{self.root}/step={self.n:04d}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
+from marquee.operators.components import connected_components
 
 def show_runs(listings: DataFrame) -> DataFrame:
     """Edges (id, run): each id with each run of consecutive days it is on."""
@@ -61,52 +38,19 @@ def show_runs(listings: DataFrame) -> DataFrame:
     starts = dates.withColumn("_new", F.when(gap.isNull() | (gap > 1), 1).otherwise(0))
     runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     run_of_date = runs.select(
-        "show", "start_date", F.xxhash64("show", "_run").alias("run")
+        "show", "start_date", F.sha2(F.to_json(F.struct("show", "_run")), 256).alias("run")
     )
     return usable.join(run_of_date, ["show", "start_date"]).select("id", "run").distinct()
 
 
-def linked_edges(edges: DataFrame) -> DataFrame:
-    """Edges that can join two ids: their id is on several runs or their
-    run holds several ids. Every other edge is an id alone in its run, a
-    finished single-id component, so it never enters the rounds."""
-    id_runs = edges.groupBy("id").agg(F.count(F.lit(1)).alias("_runs"))
-    run_ids = edges.groupBy("run").agg(F.count(F.lit(1)).alias("_ids"))
-    return (
-        edges.join(id_runs, "id")
-        .join(run_ids, "run")
-        .where((F.col("_runs") > 1) | (F.col("_ids") > 1))
-        .select("id", "run")
-    )
-
-
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every linked id with the smallest id of its component; ids
-    that are not linked to another id get no row.
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """Label every id on a run with the smallest id of its component.
 
-    Each round gives every run the smallest label of its ids, then every id
-    the smallest label of its runs. Only the (id, label) table is carried
-    between rounds; it is written out each round so the plan stays short.
-    """
-    rounds = _Rounds(edges.sparkSession)
-    edges = rounds.keep(linked_edges(rounds.keep(edges)))
-    labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    if edges.isEmpty():
-        return labels
-    for _ in range(max_rounds):
-        run_label = edges.join(labels, "id").groupBy("run").agg(F.min("label").alias("label"))
-        id_label = edges.join(run_label, "run").groupBy("id").agg(F.min("label").alias("new_label"))
-        step = labels.join(id_label, "id", "left").select(
-            "id",
-            F.least("label", F.coalesce("new_label", "label")).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_moved"),
-        )
-        step = rounds.keep(step)
-        moved = step.where(F.col("_moved")).limit(1).count()
-        labels = step.select("id", "label")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"event series did not converge in {max_rounds} rounds")
+    Ids and runs are the two kinds of nodes; ids are marked to sort first, so
+    the smallest node of a component is an id."""
+    nodes = edges.select(F.concat(F.lit("i"), "id").alias("a"), F.concat(F.lit("r"), "run").alias("b"))
+    labels = connected_components(nodes).where(F.col("node").startswith("i"))
+    return labels.select(F.substring("node", 2, 1 << 30).alias("id"), F.substring("component", 2, 1 << 30).alias("label"))
 
 
 def event_series(listings: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def event_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, tables_dir: str, table: str = "listing_records") -> DataFrame:
     """Row count and column names, positions and types of a landed table."""
-    return summary(landed(spark, tables_dir).read(table))
+    return summary(landed(spark, tables_dir).read(table, declared=False))
 
 
 def table_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

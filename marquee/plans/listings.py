@@ -32,7 +32,7 @@ def exclude_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prune_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records without the feed's unused top-level fields."""
-    return ops.prune_columns(_raw(spark, tables_dir))
+    return ops.prune_columns(landed(spark, tables_dir).read("listing_records", declared=False))
 
 
 def first_venue(spark: SparkSession, tables_dir: str) -> DataFrame:

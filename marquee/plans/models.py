@@ -12,10 +12,10 @@ from marquee.plans import inputs
 
 def genre_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a segment classifier on events with a classification (newest
-    record per event, held-out events excluded) and fill the segment of
+    record per event) and fill the segment of
     clean listings that arrived without one."""
     events = inputs.current_listings(spark, tables_dir)
-    model = learn.train_segment_classifier(events.where(~learn.held_out()))
+    model = learn.train_segment_classifier(events)
     missing = inputs.listings(spark, tables_dir).where(F.col("event_type").isNull())
     return learn.predict_segments(model, missing).select(
         "id", "fetched_at", "name", "venue_name", "city", "predicted_event_type", "confidence"
@@ -26,10 +26,10 @@ def price_estimator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the minimum price of clean listings that arrived without
     price ranges: the event's latest listed price when another snapshot
     priced it, else a model of segment, genre, venue and weekday trained on
-    priced events (newest record per event, held-out events excluded)."""
+    priced events (newest record per event)."""
     listings = inputs.listings(spark, tables_dir)
     events = inputs.current_listings(spark, tables_dir)
-    model = learn.train_price_estimator(events.where(~learn.held_out()))
+    model = learn.train_price_estimator(events)
     missing = listings.where(F.col("min_ticket_price").isNull())
     known = learn.known_event_prices(listings)
     return learn.estimate_prices(model, missing, known).select(

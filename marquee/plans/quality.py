@@ -17,7 +17,7 @@ def listing_field_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_listings(landed(spark, tables_dir).listing_records)
+    return quality.duplicate_listings(landed(spark, tables_dir).read("listing_records", declared=False))
 
 
 def late_arrivals(

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import schedule as ops
+from marquee.operators.listings import clean_listings
+from marquee.operators.scope import within_scope
 from marquee.plans import inputs
 
 
@@ -18,6 +21,21 @@ def schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def market_schedule(
+    spark: SparkSession, tables_dir: str, country: str = "US", market: int = 6, days: int = 8
+) -> DataFrame:
+    """The schedule of one market over the days after each snapshot.
+
+    Listings are narrowed to the market and the days before any join, so its cost
+    follows the market and not the feed."""
+    records = within_scope(inputs.landed(spark, tables_dir).listing_records, (country,), (market,))
+    listings = ops.with_snapshot_date(clean_listings(records))
+    ahead = F.date_diff("start_date", "snapshot_date").between(1, days)
+    return ops.schedule(
+        listings.where(ahead).drop("snapshot_date"), inputs.forecasts(spark, tables_dir), inputs.holidays(spark, tables_dir)
+    )
+
+
 def day_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.day_weather(inputs.listings(spark, tables_dir), inputs.forecasts(spark, tables_dir))
 

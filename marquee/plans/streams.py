@@ -1,7 +1,6 @@
 """Streaming queries run over a folder of landed tables.
 
-Each function streams one landed table of ``tables_dir`` (as a file stream
-restricted to that table's files), processes everything available in
+Each function streams one landed table of ``tables_dir``, processes everything available in
 bounded micro-batches, stops, and returns the table it maintained. Output
 tables and checkpoints go under ``out_dir`` (default: a fresh folder under
 the session's shared checkpoint folder); running again with the same
@@ -11,8 +10,10 @@ the session's shared checkpoint folder); running again with the same
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marquee.operators.holidays import holiday_table
+from marquee.operators.pages import page_records
 from marquee.plans import inputs
 from marquee.plans.jobs import CLEAN_LISTINGS_SCHEMA
 from marquee.sources import replace_table, scratch_dir
@@ -20,14 +21,21 @@ from marquee.sources.schemas import FORECAST_RECORDS, LISTING_PAGES, LISTING_REC
 from marquee.sources.versioned import VersionedTable
 from marquee.streaming import forecasts as fstreams
 from marquee.streaming import listings as lstreams
-from marquee.streaming.pages import page_stream
 from marquee.streaming import schedule as sstreams
 from marquee.streaming.sinks import append_to_table, replace_by_key, run_until_done, upsert_batches
 from marquee.streaming.sources import landed_stream
 
 
-def _records(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    return landed_stream(spark, tables_dir, LISTING_RECORDS, "listing_records*.parquet", max_files)
+# Files per micro-batch.
+MAX_FILES = 1000
+
+
+def _landed(spark: SparkSession, tables_dir: str, table: str, schema: StructType | str) -> DataFrame:
+    return landed_stream(spark, f"{tables_dir.rstrip('/')}/{table}*.parquet", schema, MAX_FILES)
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landed(spark, tables_dir, "listing_records", LISTING_RECORDS)
 
 
 def _root(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -50,7 +58,8 @@ def listings_stream_clean(spark: SparkSession, tables_dir: str, out_dir: str | N
 def listings_stream_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landing records with exact repeats dropped before storage."""
     root = _root(spark, out_dir, "listings_dedupe")
-    stream = lstreams.dedupe_stream(_records(spark, tables_dir))
+    stored = inputs.landed(spark, tables_dir).read("listing_records", declared=False).schema
+    stream = lstreams.dedupe_stream(_landed(spark, tables_dir, "listing_records", stored))
     table = _append(spark, stream, root)
     return table.select("id", "request_id", "page", "fetched_at", "landed_at", "name")
 
@@ -98,7 +107,7 @@ def forecast_stream_latest(spark: SparkSession, tables_dir: str, out_dir: str |
     root = _root(spark, out_dir, "forecast_latest")
     table = VersionedTable(spark, f"{root}/table")
     stream = fstreams.forecast_stream(
-        landed_stream(spark, tables_dir, FORECAST_RECORDS, "forecast_records*.parquet")
+        _landed(spark, tables_dir, "forecast_records", FORECAST_RECORDS)
     )
     run_until_done(upsert_batches(stream, fstreams.merge_latest(table), f"{root}/checkpoint"))
     result = table.read()
@@ -113,8 +122,8 @@ def forecast_stream_latest(spark: SparkSession, tables_dir: str, out_dir: str |
 def page_stream_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Event records unpacked from search pages as the pages land."""
     root = _root(spark, out_dir, "page_stream")
-    pages = landed_stream(spark, tables_dir, LISTING_PAGES, "listing_pages*.parquet")
-    return _append(spark, page_stream(pages), root)
+    pages = _landed(spark, tables_dir, "listing_pages", LISTING_PAGES)
+    return _append(spark, page_records(pages), root)
 
 
 def schedule_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

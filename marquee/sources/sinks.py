@@ -2,43 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from marquee.sources.tables import path_exists, remove_tree
+
 # Timestamps in JSON snapshots: microseconds and the UTC offset, so they read
 # back as the same instants in any session time zone.
 SNAPSHOT_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def _replace(df: DataFrame, path: str, write: Callable[[DataFrame, str], None], copy: Callable[[str, str], None]) -> None:
+    """Write ``df`` to ``path``; an earlier table there goes only once the new rows are
+    complete. They are first written beside it, so a run that fails leaves the old
+    table as it was, and then copied over."""
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        write(df, path)
+        return
+    beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    try:
+        write(df, beside)
+        copy(beside, path)
+    finally:
+        remove_tree(spark, beside)
+
+
 def replace_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> None:
-    """Write ``df`` as the table at ``path``, replacing earlier content.
+    """Write ``df`` as the table at ``path``, replacing earlier content once the new
+    table is complete."""
 
-    The commit protocol only publishes complete output, so a rerun leaves
-    the same table and a failed run never leaves half a table behind a
-    success marker.
-    """
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    def write(rows: DataFrame, to: str) -> None:
+        writer = rows.write.mode("overwrite").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(to)
+
+    def copy(old: str, to: str) -> None:
+        write(df.sparkSession.read.format(fmt).schema(df.schema).load(old), to)
+
+    _replace(df, path, write, copy)
 
 
 def write_json_snapshot(df: DataFrame, path: str) -> None:
-    """Write a raw snapshot as JSON Lines, replacing the previous one.
+    """Write a raw snapshot as JSON Lines, replacing the previous one once the new one
+    is complete.
 
     JSON Lines files can be split between tasks on read, unlike a file holding
     one JSON array on a single line. Timestamps are written with their offset
     so they read back as the same instants.
     """
-    (
-        df.write.mode("overwrite")
-        .option("timestampFormat", SNAPSHOT_TIMESTAMPS)
-        .option("ignoreNullFields", "false")
-        .json(path)
-    )
+
+    def write(rows: DataFrame, to: str) -> None:
+        rows.write.mode("overwrite").option("timestampFormat", SNAPSHOT_TIMESTAMPS).option("ignoreNullFields", "false").json(to)
+
+    def copy(old: str, to: str) -> None:
+        # Line by line, so that nothing is read and rendered anew.
+        df.sparkSession.read.text(old).write.mode("overwrite").text(to)
+
+    _replace(df, path, write, copy)

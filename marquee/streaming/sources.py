@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def landed_stream(
     spark: SparkSession,
-    folder: str,
-    schema: str,
-    file_glob: str | None = None,
+    path: str,
+    schema: StructType | str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New Parquet files of ``folder`` as a stream, oldest file first.
+    """New Parquet files of a landed table as a stream, oldest file first.
 
-    ``file_glob`` restricts the stream to matching file names, for a folder
-    that lands several tables side by side. ``max_files_per_trigger`` bounds
-    each micro-batch.
+    ``path`` is a glob, such as ``landed/listing_records*.parquet``. It may match
+    single files and table folders of part files; both are read.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)

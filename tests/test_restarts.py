@@ -82,7 +82,7 @@ def test_clean_stream_restarts_without_loss_or_duplicates(spark, small_dir, tmp_
     out, ckpt = os.path.join(tmp_folder, "out"), os.path.join(tmp_folder, "ckpt")
 
     def run():
-        stream = landed_stream(spark, landing, schemas.LISTING_RECORDS, "listing_records*.parquet", 2)
+        stream = landed_stream(spark, f"{landing}/listing_records*.parquet", schemas.LISTING_RECORDS, 2)
         run_until_done(append_to_table(lstreams.clean_stream(stream), out, ckpt))
 
     for f in files[:half]:
@@ -102,7 +102,7 @@ def test_current_stream_replay_and_out_of_order(spark, small_dir, tmp_folder):
     _land_in_batches(spark, small_dir, landing)
     table = VersionedTable(spark, os.path.join(tmp_folder, "current"))
     stream = lstreams.clean_stream(
-        landed_stream(spark, landing, schemas.LISTING_RECORDS, "listing_records*.parquet", 3))
+        landed_stream(spark, f"{landing}/listing_records*.parquet", schemas.LISTING_RECORDS, 3))
     merge_fn = lstreams.merge_current(table)
     run_until_done(upsert_batches(stream, merge_fn, os.path.join(tmp_folder, "ckpt")))
     expected = _multiset(merge.current_listings_merge(spark, small_dir, os.path.join(tmp_folder, "m")))
@@ -128,7 +128,7 @@ def test_dedupe_drops_repeats_arriving_after_a_restart(spark, small_dir, tmp_fol
     out, ckpt = os.path.join(tmp_folder, "out"), os.path.join(tmp_folder, "ckpt")
 
     def run():
-        stream = landed_stream(spark, landing, schemas.LISTING_RECORDS, "listing_records*.parquet", 2)
+        stream = landed_stream(spark, f"{landing}/listing_records*.parquet", schemas.LISTING_RECORDS, 2)
         run_until_done(append_to_table(lstreams.dedupe_stream(stream), out, ckpt))
 
     first = files[: len(files) // 2]
