@@ -42,5 +42,12 @@ def normal_line(line: Column) -> Column:
     return F.lower(F.regexp_replace(F.btrim(line, F.lit(BLANKS)), "[ \\t-\\r]{2,}|[\\t-\\r]", " "))
 
 
+def rows_where(rows: DataFrame, condition: Column, *columns: str) -> DataFrame:
+    """The ``columns`` of rows for which a costly condition holds. A plain filter
+    would be moved below the columns it is made of and work them out twice."""
+    row = F.when(condition, F.array(F.struct(*columns)))
+    return rows.select(F.explode_outer(row).alias("row")).where("row IS NOT NULL").select("row.*")
+
+
 def documents(spark, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
