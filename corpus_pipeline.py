@@ -15,7 +15,7 @@ from marquee.llm.mixing import cycled_weights, mix
 from marquee.llm.pieces import encode, model_path
 from marquee.llm.quality import judge
 from marquee.llm.simhash import keep_one_of_each
-from marquee.llm.words import BLANKS
+from marquee.llm.words import BLANKS, rows_where
 from marquee.sources.tables import keep
 
 
@@ -27,13 +27,13 @@ def _with_text(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents the rules reject, and lines their source repeats."""
-    return _with_text(judge(docs).where("kept"), docs.columns)
+    return _with_text(rows_where(judge(docs), F.col("kept"), "doc", "clean_text"), docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops repeated lines, and documents that brought no line of their own."""
-    left = dedup_lines(docs).where(F.btrim("clean_text", F.lit(BLANKS)) != "")
-    return _with_text(left, docs.columns)
+    own_lines = F.btrim("clean_text", F.lit(BLANKS)) != ""
+    return _with_text(rows_where(dedup_lines(docs), own_lines, "doc", "clean_text"), docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
