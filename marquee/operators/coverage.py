@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import first_element, normal_name, utc_date
@@ -10,25 +10,26 @@ from marquee.operators.schedule import with_snapshot_date
 
 
 def cities_without_forecast(listings: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Per snapshot, listing cities with no forecast period at all."""
-    covered = forecasts.select(
-        utc_date("fetched_at").alias("snapshot_date"), "city"
-    ).distinct()
-    dated = with_snapshot_date(listings).where(F.col("city").isNotNull())
-    return (
-        dated.join(covered, ["snapshot_date", "city"], "left_anti")
+    """Per snapshot, listing cities with no forecast period at all.
+
+    Listings are counted first, so the join sees one row per city and snapshot."""
+    covered = forecasts.select(utc_date("fetched_at").alias("snapshot_date"), "city")
+    counted = (
+        with_snapshot_date(listings)
+        .where(F.col("city").isNotNull())
         .groupBy("snapshot_date", "city")
         .agg(F.count(F.lit(1)).alias("listings"))
     )
+    return counted.join(covered.distinct(), ["snapshot_date", "city"], "left_anti")
 
 
 def forecast_coverage(listings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per city, how many listings found a day and a night forecast.
 
-    Each listing is flagged against one row per (snapshot, date, city)
-    saying whether a day and a night period exist, so a listing with two
-    matching periods still counts once and the listings take part in a
-    single join.
+    Both sides are brought to one row per (snapshot, date, city) before they
+    meet: the number of listings, and whether a day and a night period exist.
+    A listing with two matching periods thus counts once, and a busy city's
+    listings are summed up in every task before they are shuffled.
     """
     keys = ["snapshot_date", "start_date", "city"]
     covered = (
@@ -40,11 +41,15 @@ def forecast_coverage(listings: DataFrame, forecasts: DataFrame) -> DataFrame:
         )
     )
     dated = with_snapshot_date(listings).where(F.col("city").isNotNull())
-    flagged = dated.join(covered, keys, "left")
-    return flagged.groupBy("city").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count_if(F.col("_day").isNotNull()).alias("with_day"),
-        F.count_if(F.col("_night").isNotNull()).alias("with_night"),
+    counted = dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+
+    def total(having: str) -> Column:
+        return F.sum(F.when(F.col(having), F.col("_n")).otherwise(F.lit(0)))
+
+    return counted.join(covered, keys, "left").groupBy("city").agg(
+        F.sum("_n").alias("listings"),
+        total("_day").alias("with_day"),
+        total("_night").alias("with_night"),
     ).withColumn("day_share", F.col("with_day") / F.col("listings"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -58,7 +58,7 @@ def predict_segments(model: PipelineModel, events: DataFrame) -> DataFrame:
     ).drop("_text", "_words", "_features", "_raw", "_prob", "_pred")
 
 
-PRICE_CATEGORIES = ("event_type", "genre", "venue")
+PRICE_CATEGORIES = ("event_type", "genre", "venue", "weekday")
 
 
 def _price_features(df: DataFrame) -> DataFrame:
@@ -70,19 +70,24 @@ def _price_features(df: DataFrame) -> DataFrame:
 
 
 def train_price_estimator(events: DataFrame) -> PipelineModel:
-    """Linear regression of log minimum price on one-hot segment, genre,
-    venue and weekday, trained on events with a positive minimum price."""
+    """Linear regression of log minimum price on segment, genre, venue and
+    weekday, trained on events with a positive minimum price.
+
+    The regression learns how far a price lies from the median of all. It is
+    regularised so that a venue with few events stays close to that median. Venues
+    are hashed, so their number is not limited by the driver's memory.
+    """
     priced = _price_features(events.where(F.col("min_ticket_price") > 0)).withColumn(
         "_log_price", F.log1p("min_ticket_price")
     )
-    cats = [*PRICE_CATEGORIES, "weekday"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in cats], outputCols=[f"_{c}_v" for c in cats],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in cats], outputCol="_features")
-    regression = LinearRegression(featuresCol="_features", labelCol="_log_price",
-                                  predictionCol="_log_estimate", regParam=0.05, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, regression]).fit(priced)
+    middle = priced.agg(F.percentile_approx("_log_price", 0.5)).first()[0]
+    model = Pipeline(stages=[
+        FeatureHasher(inputCols=list(PRICE_CATEGORIES), outputCol="_features", numFeatures=1 << 16),
+        LinearRegression(featuresCol="_features", labelCol="_from_middle", predictionCol="_off",
+                         regParam=1.0, fitIntercept=False, standardization=False),
+    ]).fit(priced.withColumn("_from_middle", F.col("_log_price") - F.lit(middle)))
+    estimate = SQLTransformer(statement=f"SELECT *, _off + {middle!r}D AS _log_estimate FROM __THIS__")
+    return PipelineModel(stages=[*model.stages, estimate])
 
 
 def known_event_prices(listings: DataFrame) -> DataFrame:

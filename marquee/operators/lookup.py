@@ -4,32 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 
-def attach(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    condition: Column | None = None,
-) -> DataFrame:
+def attach(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join ``dimension`` onto ``facts`` by equal ``on`` columns.
 
     Every fact row is kept: once per matching dimension row, or once with
     NULL dimension columns when nothing matches. NULL keys never match.
-    ``condition`` adds a predicate over both sides to the join itself.
 
     No strategy is forced: Spark broadcasts the dimension while its
     estimated (and, with adaptive execution, measured) size is below the
     broadcast threshold, and otherwise shuffles both sides by the keys,
     where adaptive execution splits a skewed key of the fact side.
     """
-    if condition is None:
-        return facts.join(dimension, list(on), "left")
-    keys = [facts[k] == dimension[k] for k in on]
-    cond = keys[0]
-    for k in keys[1:]:
-        cond = cond & k
-    joined = facts.join(dimension, cond & condition, "left")
-    return joined.drop(*[dimension[k] for k in on])
+    return facts.join(dimension, list(on), "left")
 

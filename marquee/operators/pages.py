@@ -62,15 +62,19 @@ def page_event_records(pages: DataFrame) -> DataFrame:
     return exploded.select(*PAGE_KEYS, "country", "fetched_at", "position", "_event.*")
 
 
-def landed_pages(pages: DataFrame) -> DataFrame:
-    """Page rows whose body reports a numeric page.totalPages.
+def page_totals(pages: DataFrame) -> DataFrame:
+    """Page rows with the page.totalPages their body reports.
 
-    Faults and unparsable bodies are not landed pages and are ignored.
+    It is NULL for faults and unparsable bodies, which do not count as landed:
+    their market and page are NULL too. Filtering them here would parse every
+    body a second time.
     """
     total = F.from_json(F.col("body"), _PAGE_TOTAL_BODY)["page"]["totalPages"]
-    return pages.select(
-        "request_id", "market", "page", "fetched_at", total.alias("total_pages")
-    ).where(F.col("total_pages").isNotNull())
+    parsed = pages.select("request_id", "market", "page", "fetched_at", total.alias("total_pages"))
+    landed = F.col("total_pages").isNotNull()
+    return parsed.select(
+        "request_id", *[F.when(landed, F.col(c)).alias(c) for c in ("market", "page")], "fetched_at", "total_pages"
+    )
 
 
 def missing_pages(pages: DataFrame) -> DataFrame:
@@ -78,31 +82,26 @@ def missing_pages(pages: DataFrame) -> DataFrame:
 
     n is the total reported by the landed row with the highest page number,
     the latest fetch winning if that page landed twice. A request with n of
-    0 or less lists nothing. The candidate pages grow with the requests'
-    own page counts, and the anti join is keyed by (request, page), so no
-    single request is gathered in one task.
+    0 or less lists nothing. One grouped pass: a request's distinct page
+    numbers are gathered beside the range they should fill, never its bodies.
     """
-    landed = landed_pages(pages)
-    totals = landed.groupBy("request_id").agg(
-        F.max_by("total_pages", F.struct("page", "fetched_at")).alias("_n"),
+    last = F.when(F.col("total_pages").isNotNull(), F.struct("page", "fetched_at", "total_pages"))
+    requests = page_totals(pages).groupBy("request_id").agg(
+        F.max(last)["total_pages"].alias("_n"),
         F.min("market").alias("market"),
+        F.collect_set("page").alias("_landed"),
     )
-    expected = totals.where(F.col("_n") > 0).select(
-        "request_id",
-        "market",
-        F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("page"),
-    )
-    have = landed.select("request_id", "page")
-    return expected.join(have, ["request_id", "page"], "left_anti").select(
-        "request_id", "market", "page"
+    expected = F.sequence(F.lit(0), F.col("_n") - 1)
+    return requests.where(F.col("_n") > 0).select(
+        "request_id", "market", F.explode(F.array_except(expected, "_landed")).alias("page")
     )
 
 
 def page_count_conflicts(pages: DataFrame) -> DataFrame:
     """Requests whose landed pages disagree on the total number of pages."""
-    landed = landed_pages(pages)
     return (
-        landed.groupBy("request_id")
+        page_totals(pages)
+        .groupBy("request_id")
         .agg(
             F.min("market").alias("market"),
             F.min("total_pages").alias("min_total"),

@@ -46,13 +46,16 @@ def venue_rankings(listings: DataFrame, top: int = 10) -> DataFrame:
 
 
 def listing_lifespan(listings: DataFrame) -> DataFrame:
-    """First and last listing, snapshots, records and start dates per id."""
+    """First and last listing, snapshots, records and start dates per id.
+
+    An event has few distinct dates, so they are gathered as sets; two distinct
+    counts would send every record through the shuffle twice."""
     return listings.groupBy("id").agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.count_distinct(utc_date("fetched_at")).alias("snapshots"),
+        F.size(F.collect_set(utc_date("fetched_at"))).cast("long").alias("snapshots"),
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct("start_date").alias("start_dates"),
+        F.size(F.collect_set("start_date")).cast("long").alias("start_dates"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import approx, series, stats
 from marquee.operators.profile import table_preview as preview
 from marquee.operators.profile import table_summary as summary
-from marquee.operators.schedule import schedule_rows
+from marquee.operators.schedule import attach_holidays, attach_weather, us_calendar, with_snapshot_date
 from marquee.plans import inputs
 from marquee.plans.inputs import landed
 
@@ -46,23 +46,23 @@ def forecast_lead_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_week_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.market_week_prices(inputs.current_listings(spark, tables_dir))
+    current = inputs.current_listings(
+        spark, tables_dir, "market", "start_date", "min_ticket_price", "max_ticket_price"
+    )
+    return stats.market_week_prices(current)
 
 
 def holiday_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.holiday_event_counts(
-        inputs.holidays(spark, tables_dir), inputs.current_listings(spark, tables_dir)
+        inputs.holidays(spark, tables_dir), inputs.current_listings(spark, tables_dir, "start_date")
     )
 
 
 def current_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The schedule rows of each event's newest record only."""
-    rows = schedule_rows(
-        inputs.current_listings(spark, tables_dir),
-        inputs.forecasts(spark, tables_dir),
-        inputs.holidays(spark, tables_dir),
-    )
-    return rows.select(
+    current = inputs.current_listings(spark, tables_dir, "start_date", "start_time", "city")
+    forecast = attach_weather(with_snapshot_date(current), inputs.forecasts(spark, tables_dir))
+    return attach_holidays(forecast, us_calendar(inputs.holidays(spark, tables_dir))).select(
         "id", "snapshot_date", "start_date", "start_time", "city",
         "daytime_temperature", "daytime_forecast", "night_temperature",
         "night_forecast", "holidays",
@@ -74,7 +74,7 @@ def distinct_events_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.ticket_price_quantiles(inputs.current_listings(spark, tables_dir))
+    return approx.ticket_price_quantiles(inputs.current_listings(spark, tables_dir, "event_type", "min_ticket_price"))
 
 
 def top_venues_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

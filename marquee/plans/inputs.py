@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.current import newest_per_key
+from marquee.operators.current import RECENCY, newest_per_key
 from marquee.operators.forecasts import clean_forecasts
 from marquee.operators.holidays import holiday_table
 from marquee.operators.listings import clean_listings
-from marquee.sources import LandedTables, read_table
+from marquee.sources import LandedTables
 
 # Forecast fetches with only the period fields the clean table keeps.
 FORECASTS_FOR_CLEANING = (
@@ -33,8 +33,7 @@ def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean forecast periods of the landed city forecasts."""
-    raw = read_table(spark, landed(spark, tables_dir).path("forecast_records"), FORECASTS_FOR_CLEANING)
-    return clean_forecasts(raw)
+    return clean_forecasts(landed(spark, tables_dir).read("forecast_records", schema=FORECASTS_FOR_CLEANING))
 
 
 def holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +41,10 @@ def holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holiday_table(landed(spark, tables_dir).holiday_responses)
 
 
-def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest clean record of every event id."""
-    return newest_per_key(listings(spark, tables_dir))
+def current_listings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The newest clean record of every event id.
+
+    With ``columns``, only those, the id and the columns that date a record; others,
+    such as long descriptions, are then neither read nor shuffled."""
+    clean = listings(spark, tables_dir)
+    return newest_per_key(clean.select("id", *RECENCY, *columns) if columns else clean)

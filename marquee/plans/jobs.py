@@ -23,8 +23,8 @@ from marquee.operators.pages import missing_pages, page_event_records
 from marquee.operators.schedule import SCHEDULE_ORDER, schedule_rows
 from marquee.plans.inputs import FORECASTS_FOR_CLEANING, landed
 from marquee.sources import read_json, read_table, replace_table, scratch_dir, write_json_snapshot
-from marquee.sources.sinks import SNAPSHOT_TIMESTAMPS
 from marquee.sources.schemas import EVENT_FIELDS, PERIOD_FIELDS
+from marquee.sources.tables import SNAPSHOT_TIMESTAMPS
 
 CLEAN_LISTINGS_SCHEMA = (
     "description STRING, id STRING, info STRING, name STRING, please_note STRING, "
@@ -86,7 +86,7 @@ def forecasts_job(
 ) -> DataFrame:
     """Raw city forecasts (declared schema, startTime as text) to the clean
     forecast table."""
-    raw = read_table(spark, landed(spark, tables_dir).path("forecast_records"), FORECASTS_FOR_CLEANING)
+    raw = landed(spark, tables_dir).read("forecast_records", schema=FORECASTS_FOR_CLEANING)
     if snapshot is not None:
         raw = snapshot.fetched(raw)
     path = _out(spark, out, "forecasts")
@@ -186,13 +186,14 @@ def listings_landing_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     write the list of pages still to fetch beside it.
 
     Pages without events add nothing and raise no error. Returns the
-    snapshot read back, as page records.
+    snapshot read back, as page records. The snapshot is named like the
+    landed table, so the clean jobs can read ``out_dir`` in turn.
     """
     root = _out(spark, out_dir, "listings_landing")
     pages = landed(spark, tables_dir).listing_pages
-    write_json_snapshot(page_event_records(pages), f"{root}/records")
+    write_json_snapshot(page_event_records(pages), f"{root}/listing_records.json")
     replace_table(missing_pages(pages), f"{root}/missing_pages")
-    snap = read_json(spark, f"{root}/records", RECORD_SNAPSHOT_SCHEMA, timestamp_format=SNAPSHOT_TIMESTAMPS)
+    snap = read_json(spark, f"{root}/listing_records.json", RECORD_SNAPSHOT_SCHEMA, timestamp_format=SNAPSHOT_TIMESTAMPS)
     return snap.select(
         "fetch_id", "request_id", "market", "page", "position", "id", "name", "test",
         F.col("dates.start.localDate").alias("local_date"),
@@ -203,7 +204,8 @@ def listings_landing_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def forecasts_landing_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Landed grid responses to raw city forecasts, as a JSON Lines
-    snapshot; one row per city and response holding a period list."""
+    snapshot; one row per city and response holding a period list. Written
+    as ``forecast_records.json`` of a folder, it feeds the clean jobs there."""
     t = landed(spark, tables_dir)
     path = _out(spark, out, "forecasts_landing")
     write_json_snapshot(city_forecasts(t.forecast_responses, t.city_grid), path)

@@ -14,7 +14,7 @@ def genre_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a segment classifier on events with a classification (newest
     record per event) and fill the segment of
     clean listings that arrived without one."""
-    events = inputs.current_listings(spark, tables_dir)
+    events = inputs.current_listings(spark, tables_dir, "event_type", "name", "venue_name")
     model = learn.train_segment_classifier(events)
     missing = inputs.listings(spark, tables_dir).where(F.col("event_type").isNull())
     return learn.predict_segments(model, missing).select(
@@ -28,7 +28,9 @@ def price_estimator(spark: SparkSession, tables_dir: str) -> DataFrame:
     priced it, else a model of segment, genre, venue and weekday trained on
     priced events (newest record per event)."""
     listings = inputs.listings(spark, tables_dir)
-    events = inputs.current_listings(spark, tables_dir)
+    events = inputs.current_listings(
+        spark, tables_dir, "min_ticket_price", "event_type", "genre", "venue_name", "city", "start_date"
+    )
     model = learn.train_price_estimator(events)
     missing = listings.where(F.col("min_ticket_price").isNull())
     known = learn.known_event_prices(listings)

@@ -49,9 +49,12 @@ def holiday_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schedule_first_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """The first ``n`` schedule rows in date order (sort keys only)."""
+    """The first ``n`` schedule rows in date order (sort keys only).
+
+    Every listing has a row in the schedule, so only the first ``n`` listings
+    take part in the lookups."""
     rows = ops.schedule_rows(
-        inputs.listings(spark, tables_dir),
+        ops.in_schedule_order(inputs.listings(spark, tables_dir)).limit(n),
         inputs.forecasts(spark, tables_dir),
         inputs.holidays(spark, tables_dir),
     )

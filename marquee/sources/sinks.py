@@ -7,11 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from marquee.sources.tables import path_exists, remove_tree
-
-# Timestamps in JSON snapshots: microseconds and the UTC offset, so they read
-# back as the same instants in any session time zone.
-SNAPSHOT_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+from marquee.sources.tables import SNAPSHOT_TIMESTAMPS, path_exists, remove_tree
 
 
 def _replace(df: DataFrame, path: str, write: Callable[[DataFrame, str], None], copy: Callable[[str, str], None]) -> None:

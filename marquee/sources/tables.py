@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from marquee.sources import schemas
 
+# Timestamps in JSON snapshots: microseconds and the UTC offset, so they read
+# back as the same instants in any session time zone.
+SNAPSHOT_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet table, through a declared schema when one is given."""
@@ -47,7 +51,9 @@ def read_json(
 
 
 class LandedTables:
-    """A folder of landed feed tables, one Parquet table per feed name."""
+    """A folder of landed feed tables, one per feed name: a Parquet table
+    (``<name>.parquet``) or, where there is none, a JSON Lines snapshot
+    (``<name>.json``)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,9 +62,13 @@ class LandedTables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def read(self, name: str, declared: bool = True) -> DataFrame:
-        """Read a feed; with ``declared`` its declared schema is applied."""
-        schema = schemas.LANDED.get(name) if declared else None
+    def read(self, name: str, declared: bool = True, schema: str | None = None) -> DataFrame:
+        """Read a feed through ``schema`` or, with ``declared``, its declared one."""
+        if schema is None and declared:
+            schema = schemas.LANDED.get(name)
+        snapshot = f"{self.root}/{name}.json"
+        if path_exists(self.spark, snapshot) and not path_exists(self.spark, self.path(name)):
+            return read_json(self.spark, snapshot, schema, timestamp_format=SNAPSHOT_TIMESTAMPS)
         return read_table(self.spark, self.path(name), schema)
 
     @property

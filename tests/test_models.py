@@ -41,6 +41,19 @@ def test_price_estimator_beats_median_on_held_out(spark, mid_dir):
     assert mae < 0.5 * baseline, (mae, baseline)
 
 
+def test_price_model_alone_is_no_worse_than_the_median(spark, mid_dir):
+    listings = inputs.listings(spark, mid_dir)
+    events = inputs_current(listings).where(F.col("min_ticket_price") > 0)
+    train, test = events.where(~learn.held_out()), events.where(learn.held_out())
+    rows = learn.estimate_prices(learn.train_price_estimator(train), test).select("min_ticket_price", "estimated_min_price").collect()
+    median = train.agg(F.percentile("min_ticket_price", 0.5)).first()[0]
+    mae = sum(abs(r.min_ticket_price - r.estimated_min_price) for r in rows) / len(rows)
+    baseline = sum(abs(r.min_ticket_price - median) for r in rows) / len(rows)
+    assert len(rows) > 100
+    # A percent is well within the sampling error of so few events.
+    assert mae <= 1.01 * baseline, (mae, baseline)
+
+
 def inputs_current(listings):
     from marquee.operators.current import newest_per_key
 

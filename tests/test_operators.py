@@ -212,7 +212,7 @@ def test_landed_snapshot_round_trip_cleans_like_pages(spark, small_dir, tmp_fold
     from marquee.sources.sinks import SNAPSHOT_TIMESTAMPS
 
     jobs.listings_landing_job(spark, small_dir, tmp_folder)
-    snap = read_json(spark, f"{tmp_folder}/records", jobs.RECORD_SNAPSHOT_SCHEMA,
+    snap = read_json(spark, f"{tmp_folder}/listing_records.json", jobs.RECORD_SNAPSHOT_SCHEMA,
                      timestamp_format=SNAPSHOT_TIMESTAMPS)
     direct = page_event_records(landed(spark, small_dir).listing_pages)
     a = sorted(map(repr, clean_listings(snap).collect()))
