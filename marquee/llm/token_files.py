@@ -29,7 +29,7 @@ from marquee.sources.tables import read_table, scratch_dir
 
 BLOCK_IDS = 1 << 21
 KEPT_WORDS = 1_000_000
-CHUNK = re.compile("[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+CHUNK = re.compile(r"[\t-\r ]*(?:[A-Za-z]++(?![^\x00-\x7f])|[^\t-\r ]+)|[\t-\r ]+")
 OTHER_BLANKS = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
@@ -90,9 +90,10 @@ class EliasFano:
 class WordEncoder:
     """Ids of texts by a byte-level BPE tokenizer file.
 
-    Such a tokenizer never merges over the start of white space, so a text is
-    encoded in words with the white space before them, and the ids of words met
-    before are looked up. Texts that hold special tokens or white space beyond ASCII
+    Such a tokenizer never merges over the start of white space or over the end of
+    a run of letters, so a text is encoded in words with the white space before
+    them, without the punctuation after them, and the ids of words met before are
+    looked up. Texts that hold special tokens or white space beyond ASCII
     are encoded whole.
     """
 

@@ -21,8 +21,8 @@ def test_elias_fano(steps):
     assert [code[i] for i in range(len(values))] == values.tolist()
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([" ", "  ", "\n", "\t", "\xa0", "\x1f", "a", "It's", "ß9", "...", "<|endoftext|>", "漢"]), max_size=12))
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from([" ", "  ", "\n", "\t", "\xa0", "\x1f", "a", "b", "'s", "é", "\u0301", ",", "7", "It's", "ß9", "...", "<|endoftext|>", "漢"]), max_size=12))
 def test_words_encode_as_the_whole_text(parts):
     text = "".join(parts)
     encoder = word_encoder(tokenizer_path())
