@@ -6,9 +6,10 @@ the same word is split in various ways, all of which decode to it. Here the skip
 come from a keyed hash and not from a random state: a document is split the same
 way on every run and on every executor.
 
-A word has a fixed number of variants, and its place in the document, shifted by a hash
-of the document, tells which one it gets. That lets a task keep the splits of common
-words and look them up, with a bound on how many it keeps. The merging itself is
+Every occurrence of a word draws its own skips, from the document's key and its place in
+it. What a split depends on is only the word and which of the merges that came up were
+skipped; a task keeps splits by these and looks them up, with a bound on how many it
+keeps. The merging itself is
 done here, since the library offers dropout only from its own random state; the
 model file (``.model``, type BPE with byte fallback) is read through the library.
 Spaces, line breaks and the space mark itself all survive the round trip.
@@ -18,8 +19,10 @@ from __future__ import annotations
 
 import functools
 import heapq
+import math
 import os
 import re
+from collections.abc import Container
 from struct import pack
 
 import numpy as np
@@ -33,9 +36,9 @@ from marquee.llm.words import documents
 
 MARK = "▁"
 CHUNK = re.compile(r"\n| *[^ \n]+| +")
-VARIANTS = 2
-KEPT_WORDS = 1_200_000
-STEP, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
+KEPT_SPLITS = 800_000
+#: Words with more merges than this are split anew each time: their skips hardly ever repeat.
+MOST_MERGES = 30
 
 
 class PieceModel:
@@ -60,12 +63,15 @@ class PieceModel:
                 self.bytes_of.append(piece.replace(MARK, " ").encode())
         if any("\n" in p or MARK in p.lstrip(MARK) for p in self.packed):
             raise ValueError(f"{path}: pieces that reach over a space or line break cannot be encoded word by word")
-        self.skip_below = int(rate * (1 << 32))
+        self.log_kept = math.log1p(-min(rate, 1 - 1e-12))
         self.seed = seed
-        self.kept: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        # By word, or by word and skipped merges: the ids, and how many merges came up.
+        self.kept: dict[str | tuple, bytes] = {}
+        self.offers: dict[str | tuple, int] = {}
 
-    def split(self, chunk: str, variant: int) -> bytes:
-        """Ids of one word with the spaces before it, as 32-bit integers."""
+    def split(self, chunk: str, skipped: Container[int] = ()) -> tuple[bytes, int]:
+        """Ids of one word with the spaces before it, as 32-bit integers, and how many
+        merges came up. Those numbered in ``skipped`` are not made."""
         # A space mark in the text itself becomes a character no piece has.
         written = chunk.replace(MARK, "\n").replace(" ", MARK)
         symbols: list[str | None] = list(written)
@@ -75,16 +81,15 @@ class PieceModel:
         pairs = map(str.__add__, written, written[1:])
         agenda = [(ranks[pair], i, pair) for i, pair in enumerate(pairs) if pair in ranks]
         heapq.heapify(agenda)
-        state = xxhash.xxh64_intdigest(chunk, self.seed * VARIANTS + variant) if self.skip_below else 0
+        offers = 0
         while agenda:
             _, i, pair = heapq.heappop(agenda)
             j = after[i]
             if symbols[i] is None or j >= n or symbols[i] + symbols[j] != pair:
                 continue
-            if self.skip_below:
-                state = (state * STEP + 1) & MASK
-                if state >> 32 < self.skip_below:
-                    continue
+            offers += 1
+            if offers - 1 in skipped:
+                continue
             symbols[i], symbols[j] = pair, None
             k = after[i] = after[j]
             if k < n:
@@ -95,30 +100,60 @@ class PieceModel:
             if h >= 0 and (joined := symbols[h] + pair) in ranks:
                 heapq.heappush(agenda, (ranks[joined], h, joined))
         packed = self.packed
-        return b"".join(
+        ids = b"".join(
             [
                 packed[symbol] if symbol in packed else b"".join([self.packed_bytes[b] for b in original.encode()])
                 for symbol, original in zip(symbols, chunk)
                 if symbol is not None
             ]
         )
+        return ids, offers
+
+    def keep_split(self, name: str | tuple) -> bytes:
+        """Ids of a word, or of a word and the merges skipped in it."""
+        if name not in self.kept:
+            self.kept[name], self.offers[name] = self.split(name) if isinstance(name, str) else self.split(name[0], name[1:])
+        return self.kept[name]
+
+    def gaps(self, start: int, places: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
+        """How many merges are made before the next skip, for words at ``places`` that
+        have had ``turn`` skips."""
+        z = np.uint64(start) + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray([turn], np.uint64).ravel() * np.uint64(0xD1342543DE82EF95)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        drawn = (((z ^ (z >> np.uint64(31))) >> np.uint64(12)) + 0.5) / (1 << 52)
+        return np.minimum(np.log(drawn) / self.log_kept, 1 << 40).astype(np.int64)
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """Ids of a text; ``key`` shifts which variants its words get."""
+        """Ids of a text; with ``key``, a number per document, its words' skips vary."""
         if not text:
             return np.zeros(0, "<i4")
+        if len(self.kept) > KEPT_SPLITS:
+            self.kept.clear()
+            self.offers.clear()
         chunks = CHUNK.findall(" " + text)
-        found: list[bytes] = [b""] * len(chunks)
-        for first in range(min(VARIANTS, len(chunks))):
-            variant = (key + first) % VARIANTS
-            kept, mine = self.kept[variant], chunks[first::VARIANTS]
-            new = {c for c in mine if c not in kept}
-            if len(kept) + len(new) > KEPT_WORDS // VARIANTS:
-                kept.clear()
-                new = set(mine)
-            for c in new:
-                kept[c] = self.split(c, variant)
-            found[first::VARIANTS] = map(kept.__getitem__, mine)
+        for c in {c for c in chunks if c not in self.kept}:
+            self.keep_split(c)
+        found = list(map(self.kept.__getitem__, chunks))
+        if self.log_kept:
+            start = xxhash.xxh64_intdigest(pack("<q", key), self.seed & (1 << 64) - 1)
+            offers = np.fromiter(map(self.offers.__getitem__, chunks), np.int64, len(chunks))
+            for i in np.flatnonzero(offers > MOST_MERGES).tolist():
+                # No word has more merges come up than three for each character.
+                skips = np.cumsum(self.gaps(start, np.array([i]), np.arange(3 * len(chunks[i]))) + 1) - 1
+                found[i] = self.split(chunks[i], set(skips.tolist()))[0]
+            places, at, turn = np.arange(len(chunks)), self.gaps(start, np.arange(len(chunks)), 0), 0
+            skip = (at < offers) & (offers <= MOST_MERGES)
+            places, at = places[skip], at[skip]
+            names = [(chunks[i], k) for i, k in zip(places.tolist(), at.tolist())]
+            while names:
+                for i, name in zip(places.tolist(), names):
+                    found[i] = self.keep_split(name)
+                turn += 1
+                at = at + 1 + self.gaps(start, places, turn)
+                skip = at < np.fromiter(map(self.offers.__getitem__, names), np.int64, len(names))
+                names = [(*names[i], k) for i, k in zip(np.flatnonzero(skip).tolist(), at[skip].tolist())]
+                places, at = places[skip], at[skip]
         return np.frombuffer(b"".join(found), "<i4")
 
     def decode(self, ids) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,3 +41,21 @@ def test_odd_rows(spark):
     back = out.select("doc.text", decode_ids(out.ids, model_path()).alias("back"), "lossless").collect()
     assert all(r.back == (r.text or "") and r.lossless for r in back)
     assert encode(docs.limit(0), model_path()).count() == 0
+
+
+def test_every_occurrence_draws_its_own_skips():
+    """A word repeated in one document is split in many ways, long words too."""
+    pieces = piece_model(model_path(), 0.1, 0)
+    line_break = f" {pieces.encode(chr(10))[-1]} "
+    for word in ("international", "internationalisation" * 4):
+        text = "\n".join([word] * 500)
+        ids = pieces.encode(text, 3).tolist()
+        assert pieces.decode(ids) == text
+        splits = " ".join(map(str, ids)).split(line_break)
+        assert len(splits) == 500 and len(set(splits)) > 10
+
+
+def test_skips_come_at_the_rate():
+    pieces = piece_model(model_path(), 0.1, 0)
+    gaps = pieces.gaps(5, np.arange(100_000), 0)
+    assert all(abs((gaps >= k).mean() - 0.9**k) < 0.01 for k in range(20))
