@@ -8,7 +8,8 @@ bits, and vectors that meet in a table are compared by the cosine of the origina
 vectors, in double precision.
 
 With more vectors, keys get longer, so that buckets stay small, and tables more
-numerous, so that two vectors at the limit still meet with the recall asked for. A
+numerous, so that two vectors at the limit still meet with the recall asked for. Keys
+stop growing where that would take more than 200 tables; buckets grow from there on. A
 large bucket (a thousand copies of one vector) is cut into chunks, and each pair
 of chunks is a piece of work of its own: rows grow with chunks per bucket, memory does not
 grow. What leaves a piece of work is a count per vector and enough links to
@@ -33,6 +34,7 @@ from marquee.sources.tables import keep
 SAMPLE = 20_000
 CHUNK = 512
 MOST_BITS = 64
+MOST_TABLES = 200
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 0) -> np.ndarray:
@@ -50,10 +52,16 @@ def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 0) -> np.nd
 def hamming_tables(n: int, bits: int, cosine: float, recall: float, seed: int = 0) -> list[int]:
     """Masks of the bits that key each table, for ``n`` vectors. Two vectors at the
     limit differ in a bit with probability angle / pi."""
-    width = min(bits, max(4, round(math.log2(max(n, 2))) - 4))
     differ = bits * math.acos(cosine) / math.pi
-    meet = math.prod(max(bits - differ - k, 0.5) / (bits - k) for k in range(width))
-    count = min(200, max(2, math.ceil(math.log(1 - recall) / math.log(1 - meet))))
+
+    def needed(width: int) -> int:
+        meet = math.prod(max(bits - differ - k, 0.5) / (bits - k) for k in range(width))
+        return max(2, math.ceil(math.log(1 - recall) / math.log(1 - meet)))
+
+    width = min(bits, max(4, round(math.log2(max(n, 2))) - 4))
+    while width > 1 and needed(width) > MOST_TABLES:
+        width -= 1
+    count = needed(width)
     rng = np.random.default_rng(seed)
     order = [b for _ in range(math.ceil(count * width / bits) + 1) for b in rng.permutation(bits).tolist()]
     return [sum(1 << b for b in {*order[t * width : (t + 1) * width]}) for t in range(count)]

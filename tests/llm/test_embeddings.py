@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from marquee.llm.embeddings import embedding_groups, near_vectors
+from marquee.llm.embeddings import embedding_groups, hamming_tables, near_vectors
 
 
 def all_pairs(ids, vectors, cosine=0.9):
@@ -57,3 +57,14 @@ def test_odd_rows(spark):
     expected = [(0, 4, None, False), (1, 4, 1, True), (2, 0, 2, True), (3, 4, 1, False), (3, 4, 1, False), (4, 4, 1, False)]
     assert found == expected + [(i, 0, i, True) for i in range(5, 10)]
     assert near_vectors(docs.limit(0)).count() == 0
+
+
+def test_recall_does_not_fall_with_size():
+    """Codes that differ in as many bits as vectors at the limit do on average meet as
+    often among a billion vectors as the recall asks for."""
+    rng = np.random.default_rng(3)
+    for bits, n in ((64, 10**5), (64, 10**8), (64, 10**9), (32, 10**7), (32, 10**9)):
+        masks = hamming_tables(n, bits, 0.9, 0.97)
+        differ = round(bits * math.acos(0.9) / math.pi)
+        apart = [sum(1 << int(b) for b in rng.choice(bits, differ, replace=False)) for _ in range(2000)]
+        assert sum(any(not a & m for m in masks) for a in apart) >= 0.95 * len(apart)
