@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,27 @@ def _linked_in_chunk(size: int, cosine: float, masks: list[int]):
     return compare
 
 
+def _links(named: DataFrame, size: int, n: int, cosine: float, recall: float) -> DataFrame:
+    """Links among the ``n`` distinct vectors of one length."""
+    sample = named.select("rep", "vector").orderBy(F.xxhash64("rep")).limit(SAMPLE).collect()
+    rotation = learn_rotation(_unit(np.array([r.vector for r in sample], np.float64)))
+    masks = hamming_tables(n, rotation.shape[1], cosine, recall)
+    coded = keep(_coded(named.select("rep", "copies", "vector"), size, rotation), "coded_vectors")
+
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    keyed = F.array(*[F.struct(F.lit(t).alias("table"), F.col("code").bitwiseAND(F.lit(m).cast("long")).alias("bits")) for t, m in enumerate(signed)])
+    buckets = coded.select(F.inline(keyed)).groupBy("table", "bits").count().where("count > 1")
+    chunks = sized(buckets.select("table", "bits", F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks")), "buckets")
+    placed = coded.select("rep", "copies", "vector", "code", F.inline(keyed)).join(chunks, ["table", "bits"])
+    own = F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int")
+    others = F.transform(
+        F.sequence(F.lit(0), F.col("chunks") - 1),
+        lambda c: F.struct(F.least(c, own).alias("low"), F.greatest(c, own).alias("high"), F.when(own > c, 1).otherwise(0).alias("side")),
+    )
+    work = placed.select("rep", "copies", "vector", "code", "table", "bits", F.inline(others)).groupBy("table", "bits", "low", "high")
+    return keep(work.applyInArrow(_linked_in_chunk(size, cosine, masks), "rep long, links long, other long"), "linked_vectors")
+
+
 def near_vectors(
     vectors: DataFrame, cosine: float = 0.9, recall: float = 0.97, vec_id: str = "vec_id", embedding: str = "embedding"
 ) -> DataFrame:
@@ -137,41 +159,23 @@ def near_vectors(
     Columns: ``vec_id``, ``n_links`` (other rows with a cosine of at least ``cosine``),
     ``component_id`` (smallest id reachable over links, itself included) and ``kept``.
     Vectors that are null, empty or zero, or hold null or non-finite components, link
-    with nothing; so do vectors of another length than most. Rows without an id are
-    counted as neighbours and have no group.
+    with nothing. Vectors of each length are compared among themselves. Rows without an
+    id are counted as neighbours and have no group.
     """
     e = F.col(embedding).cast("array<double>")
     valid = F.forall(e, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(e, lambda x: x != 0)
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.when(valid, e).alias("vector"))
-    sizes = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 0
-    key = F.when(F.size("vector") == size, F.struct(F.xxhash64("vector").alias("h"), F.hash("vector").alias("g")))
+    key = F.when(F.col("vector").isNotNull(), F.struct(F.xxhash64("vector").alias("h"), F.hash("vector").alias("g")))
     rows = rows.withColumn("key", key)
     distinct = keep(
         rows.where("key IS NOT NULL").groupBy("key").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector")),
         "distinct_vectors",
     )
     named = distinct.where("rep IS NOT NULL")
-    n = named.count()
-    sample = named.select("rep", "vector").orderBy(F.xxhash64("rep")).limit(SAMPLE).collect() if n else []
-    if not sample:
+    sizes = named.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n")).orderBy("size").collect()
+    if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    rotation = learn_rotation(_unit(np.array([r.vector for r in sample], np.float64)))
-    masks = hamming_tables(n, rotation.shape[1], cosine, recall)
-    coded = keep(_coded(named.select("rep", "copies", "vector"), size, rotation), "coded_vectors")
-
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keyed = F.array(*[F.struct(F.lit(t).alias("table"), F.col("code").bitwiseAND(F.lit(m).cast("long")).alias("bits")) for t, m in enumerate(signed)])
-    buckets = coded.select(F.inline(keyed)).groupBy("table", "bits").count().where("count > 1")
-    chunks = sized(buckets.select("table", "bits", F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks")), "buckets")
-    placed = coded.select("rep", "copies", "vector", "code", F.inline(keyed)).join(chunks, ["table", "bits"])
-    own = F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int")
-    others = F.transform(
-        F.sequence(F.lit(0), F.col("chunks") - 1),
-        lambda c: F.struct(F.least(c, own).alias("low"), F.greatest(c, own).alias("high"), F.when(own > c, 1).otherwise(0).alias("side")),
-    )
-    work = placed.select("rep", "copies", "vector", "code", "table", "bits", F.inline(others)).groupBy("table", "bits", "low", "high")
-    found = keep(work.applyInArrow(_linked_in_chunk(size, cosine, masks), "rep long, links long, other long"), "linked_vectors")
+    found = reduce(DataFrame.union, [_links(named.where(F.size("vector") == r["size"]), r["size"], r["n"], cosine, recall) for r in sizes])
     groups = connected_components(found.select(F.col("rep").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     labels = (

@@ -68,3 +68,9 @@ def test_recall_does_not_fall_with_size():
         differ = round(bits * math.acos(0.9) / math.pi)
         apart = [sum(1 << int(b) for b in rng.choice(bits, differ, replace=False)) for _ in range(2000)]
         assert sum(any(not a & m for m in masks) for a in apart) >= 0.95 * len(apart)
+
+
+def test_vectors_of_several_lengths(spark):
+    rows = [(i, [1.0, 2.0, 0.5 + i / 100]) for i in range(4)] + [(5, [3.0, 1.0]), (6, [3.0, 1.0]), (7, [6.0, 2.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (3, 0) for i in range(4)} | {i: (2, 5) for i in (5, 6, 7)}
