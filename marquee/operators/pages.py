@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import first_element
 from marquee.sources.schemas import SEARCH_PAGE_BODY
+from marquee.sources.tables import keep
 
 # Only the fields a page summary needs; Jackson skips the rest unparsed.
 _PAGE_SUMMARY_BODY = (
@@ -82,19 +83,19 @@ def missing_pages(pages: DataFrame) -> DataFrame:
 
     n is the total reported by the landed row with the highest page number,
     the latest fetch winning if that page landed twice. A request with n of
-    0 or less lists nothing. One grouped pass: a request's distinct page
-    numbers are gathered beside the range they should fill, never its bodies.
+    0 or less lists nothing. Bodies are parsed once, into one small row per
+    request and page; a request with very many pages is never gathered whole.
     """
-    last = F.when(F.col("total_pages").isNotNull(), F.struct("page", "fetched_at", "total_pages"))
-    requests = page_totals(pages).groupBy("request_id").agg(
-        F.max(last)["total_pages"].alias("_n"),
-        F.min("market").alias("market"),
-        F.collect_set("page").alias("_landed"),
-    )
-    expected = F.sequence(F.lit(0), F.col("_n") - 1)
-    return requests.where(F.col("_n") > 0).select(
-        "request_id", "market", F.explode(F.array_except(expected, "_landed")).alias("page")
+    latest = F.max(F.when(F.col("total_pages").isNotNull(), F.struct("fetched_at", "total_pages"))).alias("latest")
+    landed = keep(page_totals(pages).groupBy("request_id", "page").agg(latest, F.min("market").alias("market")), "landed_pages")
+    last = F.when(F.col("latest").isNotNull(), F.struct("page", "latest"))
+    requests = landed.groupBy("request_id").agg(F.max(last)["latest"]["total_pages"].alias("_n"), F.min("market").alias("market"))
+    expected = requests.where(F.col("_n") > 0).select(
+        "request_id", "market", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("page")
     )
+    known = landed.select(F.col("request_id").alias("_request"), F.col("page").alias("_page"))
+    same = F.col("request_id").eqNullSafe(F.col("_request")) & (F.col("page") == F.col("_page"))
+    return expected.join(known, same, "left_anti")
 
 
 def page_count_conflicts(pages: DataFrame) -> DataFrame:

@@ -52,3 +52,9 @@ def test_forecast_scan_reads_only_needed_period_fields(spark, small_dir):
 def test_scope_filter_is_pushed_down(spark, small_dir):
     plan = _plan(listings.within_scope(spark, small_dir))
     assert "In(country, [US])" in plan or "EqualTo(country,US)" in plan
+
+
+def test_pages_of_a_request_are_not_gathered(spark, small_dir):
+    """One request may have any number of pages; they are matched row by row."""
+    plan = _plan(responses.missing_pages(spark, small_dir))
+    assert "collect_set" not in plan and "LeftAnti" in plan
