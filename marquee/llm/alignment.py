@@ -20,7 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,13 @@ from marquee.sources.tables import keep
 # White space and the word after it. White space that one of the tokenizers may join to the
 # word before it does not end a word.
 WORD = re.compile(r"\s*\S+(?:[^\S\t\n\x0b\x0c ]\s*\S*)*|\s+")
+#: Within one side of a group, between its sides, between groups, between words.
+SIGNS = ",|;\n"
 WORD_END = re.compile(r"\S[\t\n\x0b\x0c ]")
 #: Bytes of words whose products are made at a time.
 PORTION_BYTES = 1 << 20
+#: Bytes of texts that are aligned at a time.
+TEXT_BYTES = 1 << 22
 #: About as many bytes of words, with 40 more for each, are remembered by a task.
 KEPT_BYTES = 1 << 24
 
@@ -119,6 +123,9 @@ class Aligner:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         if any(WORD_END.search(p.decode("utf-8", "replace")) for p in self.bytes_b):
             raise ValueError(f"{model}: pieces that reach over the end of a word cannot be aligned word by word")
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, side))) for side in (self.bytes_a, self.bytes_b))
+        # Every id with each sign that may follow it in spelled groups.
+        self.spelled = [f"{i}{sign}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for sign in SIGNS]
         self.forget()
 
     def forget(self) -> None:
@@ -132,19 +139,20 @@ class Aligner:
         a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         # The model puts a space first; no piece holds it together with a line break.
         b = [ids[2:] for ids in self.b.encode(["\n" + w for w in words], num_threads=1)]
-        for i, word in enumerate(words):
-            spelled = word.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a[i])) != spelled or b"".join(map(self.bytes_b.__getitem__, b[i])) != spelled:
-                a[i], b[i] = [], []
+        sides = ((self.bytes_a, a), (self.bytes_b, b))
+        if any(b"".join(map(of.__getitem__, chain.from_iterable(ids))) != "".join(words).encode() for of, ids in sides):
+            for i, word in enumerate(words):
+                if any(b"".join(map(of.__getitem__, ids[i])) != word.encode() for of, ids in sides):
+                    a[i], b[i] = [], []
         return a, b
 
     def learn(self, words: list[str]) -> None:
         """Align new words."""
         ids = self.ids(words)
         n_a, n_b = (np.fromiter(map(len, side), np.int64, len(words)) for side in ids)
-        a, b = (np.array([i for word in side for i in word], np.int64) for side in ids)
-        bytes_a = token_bytes(np.fromiter((len(self.bytes_a[i]) for i in a), np.int64, len(a)))
-        bytes_b = token_bytes(np.fromiter((len(self.bytes_b[i]) for i in b), np.int64, len(b)))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in ids)
+        bytes_a = token_bytes(self.sizes_a[a])
+        bytes_b = token_bytes(self.sizes_b[b])
         ends = shared_ends(bytes_a, bytes_b)
         group_a, group_b = np.searchsorted(ends, bytes_a.starts[1:]), np.searchsorted(ends, bytes_b.starts[1:])
 
@@ -162,12 +170,19 @@ class Aligner:
         first_group = np.concatenate((group_a, [len(ends)]))[last]
         n_links = np.bincount(word, links.values, len(words)).astype(np.int64)
         self.measures = np.concatenate((self.measures, np.stack((n_a, n_b, np.diff(first_group), n_links, n_a == 0), 1)))
-        sides: list[tuple[list[str], list[str]]] = [([], []) for _ in ends]
-        for side, (tokens, groups) in enumerate(((a, group_a), (b, group_b))):
-            for i, group in zip(tokens.tolist(), groups.tolist()):
-                sides[group][side].append(str(i))
-        spelled = [f"{','.join(left)}|{','.join(right)}" for left, right in sides]
-        self.groups += [";".join(spelled[i:j]) for i, j in zip(first_group, first_group[1:])]
+        self.groups += self.spell(a, b, group_a, group_b, first_group, n_a > 0)
+
+    def spell(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, first_group: np.ndarray, whole: np.ndarray) -> list[str]:
+        """The groups of each word as text; those of words left out are empty."""
+        place = np.concatenate((2 * group_a, 2 * group_b + 1))
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        last = np.flatnonzero(np.diff(place, append=-1))
+        sign = np.zeros(len(place), np.int64)
+        sign[last] = 1 + place[last] % 2
+        sign[last[2 * first_group[1:][whole] - 1]] = 3
+        words = iter("".join(map(self.spelled.__getitem__, (np.concatenate((a, b))[order] * len(SIGNS) + sign).tolist())).split("\n"))
+        return [next(words) if some else "" for some in whole.tolist()]
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], Rows]:
         """Measures, spelled groups and links of each text, by pairs of ids."""
@@ -209,7 +224,7 @@ def align(docs: DataFrame, tokenizer: str, model: str, doc_id: str = "doc_id", t
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(tokenizer, model)
-        for slab in slabs(batches):
+        for slab in slabs(batches, size=TEXT_BYTES):
             measures, groups, links = both.align(slab.column("text").to_pylist())
             a, b = np.divmod(links.columns, len(both.bytes_b))
             pairs = pa.StructArray.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(links.values)], ["a", "b", "n"])

@@ -11,13 +11,13 @@ import pyarrow.compute as pc
 SLAB_BYTES = 1 << 24
 
 
-def slabs(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of the batches, about ``SLAB_BYTES`` of ``text`` at a time. A
+def slabs(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of the batches, about ``size`` bytes of ``text`` at a time. A
     longer text comes in one piece."""
     for batch in batches:
         if batch.num_rows:
             lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-            firsts = np.unique(np.cumsum(lengths, dtype=np.int64) // SLAB_BYTES, return_index=True)[1]
+            firsts = np.unique(np.cumsum(lengths, dtype=np.int64) // size, return_index=True)[1]
             for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
                 yield batch.slice(first, end - first)
 
