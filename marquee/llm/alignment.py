@@ -41,11 +41,11 @@ WORD = re.compile(r"\s*\S+(?:[^\S\t\n\x0b\x0c ]\s*\S*)*|\s+")
 SIGNS = ",|;\n"
 WORD_END = re.compile(r"\S[\t\n\x0b\x0c ]")
 #: Bytes of words whose products are made at a time.
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1 << 18
 #: Bytes of texts that are aligned at a time.
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 21
 #: About as many bytes of words, with 40 more for each, are remembered by a task.
-KEPT_BYTES = 1 << 24
+KEPT_BYTES = 1 << 23
 
 
 @dataclass
