@@ -56,6 +56,18 @@ def city_forecasts(responses: DataFrame, grid: DataFrame) -> DataFrame:
     ).where(F.col("forecasts").isNotNull())
 
 
+def usable_forecasts(responses: DataFrame, grid: DataFrame) -> DataFrame:
+    """Raw city forecasts that list periods: one row per city and moment of fetch.
+
+    Of several responses of a cell at one moment, the greatest body counts, so a
+    response stored twice gives one row."""
+    periods = periods_column()
+    listed = F.when(F.size(periods) > 0, F.struct("body", periods.alias("forecasts")))
+    newest = responses.groupBy(*GRID_CELL, "fetched_at").agg(F.max(listed)["forecasts"].alias("forecasts"))
+    cities = grid.select("city", *GRID_CELL)
+    return newest.where(F.col("forecasts").isNotNull()).join(cities, GRID_CELL).select("city", *GRID_CELL, "fetched_at", "forecasts")
+
+
 def unlisted_grid_cells(responses: DataFrame, grid: DataFrame) -> DataFrame:
     """Fetched grid cells that belong to no known city."""
     cells = grid.select(*GRID_CELL)

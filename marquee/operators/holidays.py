@@ -51,25 +51,26 @@ def holiday_names(responses: DataFrame, country: str | None = "US") -> DataFrame
     )
 
 
-def holiday_table(responses: DataFrame) -> DataFrame:
-    """One row per country and valid date looked up, with the answer of the
-    latest lookup whose body is an array; NULL when every lookup failed.
+def latest_answers(names: DataFrame) -> DataFrame:
+    """Lookups with their holiday names reduced to one row per country and valid date,
+    with the answer of the latest lookup that has one; NULL when every lookup failed.
 
     ``max_by`` ignores rows whose ordering key is NULL, so failed lookups
     never win. The aggregation is partial on the map side, so a date
     looked up many times never gathers its rows in one task.
     """
-    named = responses.select(
-        "country",
-        lookup_date().alias("date"),
-        F.when(is_answer(), F.col("fetched_at")).alias("_answered_at"),
-        names_column().alias("holidays"),
-    ).where(F.col("date").isNotNull())
-    return named.groupBy("country", "date").agg(
-        F.max_by("holidays", "_answered_at").alias("holidays")
+    answered_at = F.when(F.col("holidays").isNotNull(), F.col("fetched_at"))
+    return names.where(F.col("date").isNotNull()).groupBy("country", "date").agg(
+        F.max_by("holidays", answered_at).alias("holidays")
     )
 
 
+def holiday_table(responses: DataFrame) -> DataFrame:
+    """One row per country and valid date looked up, with the answer of the
+    latest lookup whose body is an array; NULL when every lookup failed."""
+    return latest_answers(holiday_names(responses, None))
+
+
 def calendar_from_snapshot(raw: DataFrame, country: str = "US") -> DataFrame:
     """A raw holiday snapshot (``date`` text, ``holidays`` list) as holiday
     table rows of ``country``; a malformed date becomes NULL and stays."""

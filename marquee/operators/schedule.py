@@ -10,7 +10,7 @@ duplicate a listing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import utc_date
@@ -108,8 +108,9 @@ def holiday_lookup(listings: DataFrame, holidays: DataFrame, days: int = 7) -> D
     )
 
 
-def weather_pairs(forecasts: DataFrame) -> DataFrame:
-    """Every (day period, night period) pairing per snapshot, date and city.
+def weather_pairs(forecasts: DataFrame, snapshot: Column | None = None) -> DataFrame:
+    """Every (day period, night period) pairing per snapshot, date and city. A snapshot
+    is the UTC date of the fetch, or what ``snapshot`` says.
 
     A key with d day and n night periods gives d x n pairs, or d (n) pairs
     with NULL night (day) values when the other slice has none; a listing
@@ -125,7 +126,7 @@ def weather_pairs(forecasts: DataFrame) -> DataFrame:
         & F.col("start_date").isNotNull()
         & F.col("city").isNotNull()
     ).select(
-        utc_date("fetched_at").alias("snapshot_date"),
+        (utc_date("fetched_at") if snapshot is None else snapshot).alias("snapshot_date"),
         "start_date",
         "city",
         "is_daytime",

@@ -53,6 +53,25 @@ def record_committed(spark: SparkSession, log_path: str, dates: list[dt.date]) -
     log.coalesce(1).write.mode("append").parquet(log_path)
 
 
+def write_snapshot_dates(rows: DataFrame, table: str) -> None:
+    """Replace the partitions of the snapshot dates found in schedule rows, each in schedule
+    order; other partitions stay as they are.
+
+    Rows are rebalanced by date: those of a date meet in the tasks writing its folder,
+    and adaptive execution splits a date too large for one task (and merges small ones)
+    without a sampling pass over the join.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("snapshot_date", *SCHEDULE_ORDER)]
+    (
+        rows.hint("rebalance", "snapshot_date")
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(table)
+    )
+
+
 def schedule_backfill(
     spark: SparkSession,
     tables_dir: str,
@@ -74,18 +93,7 @@ def schedule_backfill(
         group = pending[i : i + dates_per_job]
         in_group = fetched_on("fetched_at", group[0], group[-1]) & utc_date("fetched_at").isin(group)
         rows = schedule_rows(listings.where(in_group), forecasts.where(in_group), holidays)
-        # Rebalance by date: rows of a date meet in the tasks writing its
-        # folder, and adaptive execution splits a date too large for one
-        # task (and merges small ones) without a sampling pass over the join.
-        order = [F.col(c).asc_nulls_first() for c in ("snapshot_date", *SCHEDULE_ORDER)]
-        (
-            rows.hint("rebalance", "snapshot_date")
-            .sortWithinPartitions(*order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(table)
-        )
+        write_snapshot_dates(rows, table)
         record_committed(spark, log, group)
     return read_schedule_table(spark, table)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import approx, series, stats
+from marquee.operators.changes import change_notices
 from marquee.operators.profile import table_preview as preview
 from marquee.operators.profile import table_summary as summary
 from marquee.operators.schedule import attach_holidays, attach_weather, us_calendar, with_snapshot_date
@@ -37,6 +38,11 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.price_history(inputs.listings(spark, tables_dir))
 
 
+def event_change_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled, rescheduled and moved events, with what was known before."""
+    return change_notices(landed(spark, tables_dir).listing_records)
+
+
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.forecast_revisions(inputs.forecasts(spark, tables_dir))
 

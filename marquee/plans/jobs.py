@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import fetched_on, first_element, utc_date
+from marquee.operators.asof import schedule_as_of
 from marquee.operators.forecasts import clean_forecasts
-from marquee.operators.grid import city_forecasts
-from marquee.operators.holidays import holiday_table, lookup_date
+from marquee.operators.grid import city_forecasts, usable_forecasts
+from marquee.operators.holidays import holiday_names, holiday_table, latest_answers, lookup_date
 from marquee.operators.listings import clean_listings
 from marquee.operators.pages import missing_pages, page_event_records
 from marquee.operators.schedule import SCHEDULE_ORDER, schedule_rows
 from marquee.plans.inputs import FORECASTS_FOR_CLEANING, landed
-from marquee.sources import read_json, read_table, replace_table, scratch_dir, write_json_snapshot
-from marquee.sources.schemas import EVENT_FIELDS, PERIOD_FIELDS
+from marquee.sources import read_json, read_table, replace_folder, replace_table, scratch_dir, write_json_snapshot
+from marquee.sources.schemas import EVENT_FIELDS, PERIOD_FIELDS, RAW_LOOKUPS
 from marquee.sources.tables import SNAPSHOT_TIMESTAMPS
 
 CLEAN_LISTINGS_SCHEMA = (
@@ -210,3 +211,33 @@ def forecasts_landing_job(spark: SparkSession, tables_dir: str, out: str | None
     path = _out(spark, out, "forecasts_landing")
     write_json_snapshot(city_forecasts(t.forecast_responses, t.city_grid), path)
     return read_json(spark, path, CITY_FORECAST_SNAPSHOT_SCHEMA, timestamp_format=SNAPSHOT_TIMESTAMPS)
+
+
+def landed_schedule_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole route from landed search pages, forecast responses and holiday lookups
+    to the stored schedule.
+
+    ``out_dir`` gets the raw JSON snapshots (``raw``), the clean tables made from them
+    (``listings``, ``forecasts``, ``holidays``) and ``schedule``. Each listing has the
+    weather of the newest forecast fetched at or before its page. The folder is
+    replaced as one, once all of it is complete, so a failed run changes none of its tables.
+    """
+    t = landed(spark, tables_dir)
+
+    def build(root: str) -> None:
+        raw = f"{root}/raw"
+        write_json_snapshot(page_event_records(t.listing_pages), f"{raw}/listing_records.json")
+        write_json_snapshot(usable_forecasts(t.forecast_responses, t.city_grid), f"{raw}/forecast_records.json")
+        write_json_snapshot(holiday_names(t.holiday_responses, None), f"{raw}/holiday_lookups.json")
+        lookups = read_json(spark, f"{raw}/holiday_lookups.json", RAW_LOOKUPS, timestamp_format=SNAPSHOT_TIMESTAMPS)
+        replace_table(latest_answers(lookups), f"{root}/holidays")
+        rows = schedule_as_of(
+            listings_job(spark, raw, f"{root}/listings"),
+            forecasts_job(spark, raw, f"{root}/forecasts"),
+            spark.read.parquet(f"{root}/holidays"),
+        )
+        write_schedule(rows, f"{root}/schedule")
+
+    path = _out(spark, out_dir, "landed_schedule")
+    replace_folder(spark, path, build)
+    return spark.read.parquet(f"{path}/schedule")

@@ -93,6 +93,9 @@ HOLIDAY_BODY = "ARRAY<STRUCT<name: STRING>>"
 # A raw holiday snapshot: one row per date looked up, with its names.
 RAW_HOLIDAYS = "date STRING, holidays ARRAY<STRING>"
 
+# A raw snapshot of all lookups: what each of them answered, NULL when it failed.
+RAW_LOOKUPS = "country STRING, date DATE, fetched_at TIMESTAMP, status INT, holidays ARRAY<STRING>"
+
 # Landed tables by name, as stored in a folder of landed tables.
 LANDED = {
     "listing_records": LISTING_RECORDS,

@@ -5,25 +5,36 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.tables import SNAPSHOT_TIMESTAMPS, path_exists, remove_tree
+from marquee.sources.tables import SNAPSHOT_TIMESTAMPS, move, path_exists, remove_tree
 
 
-def _replace(df: DataFrame, path: str, write: Callable[[DataFrame, str], None], copy: Callable[[str, str], None]) -> None:
-    """Write ``df`` to ``path``; an earlier table there goes only once the new rows are
-    complete. They are first written beside it, so a run that fails leaves the old
-    table as it was, and then copied over."""
-    spark = df.sparkSession
-    if not path_exists(spark, path):
-        write(df, path)
-        return
-    beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Put what ``write`` writes into a folder in the place of ``path``.
+
+    The new folder is written beside the old one, under a name that Spark's readers
+    pass over, and takes its place by renaming once it is complete. A run that fails
+    leaves the old folder as it was. The old folder is not deleted: it stays beside the
+    new one as ``_<name>.old-<run>`` until its owner clears it.
+    """
+    name = path.rstrip("/").rpartition("/")[2]
+    run = uuid.uuid4().hex[:12]
+    new, old = (path.rstrip("/").removesuffix(name) + f"_{name}.{state}-{run}" for state in ("new", "old"))
+    try:
+        write(new)
+    except BaseException:
+        remove_tree(spark, new)
+        raise
+    replaced = path_exists(spark, path)
+    if replaced:
+        move(spark, path, old)
     try:
-        write(df, beside)
-        copy(beside, path)
-    finally:
-        remove_tree(spark, beside)
+        move(spark, new, path)
+    except BaseException:
+        if replaced:
+            move(spark, old, path)
+        raise
 
 
 def replace_table(
@@ -32,35 +43,19 @@ def replace_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> None:
-    """Write ``df`` as the table at ``path``, replacing earlier content once the new
-    table is complete."""
-
-    def write(rows: DataFrame, to: str) -> None:
-        writer = rows.write.mode("overwrite").format(fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(to)
-
-    def copy(old: str, to: str) -> None:
-        write(df.sparkSession.read.format(fmt).schema(df.schema).load(old), to)
-
-    _replace(df, path, write, copy)
+    """Write ``df`` as the table at ``path``, in the place of an earlier one."""
+    writer = df.write.format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    replace_folder(df.sparkSession, path, writer.save)
 
 
 def write_json_snapshot(df: DataFrame, path: str) -> None:
-    """Write a raw snapshot as JSON Lines, replacing the previous one once the new one
-    is complete.
+    """Write a raw snapshot as JSON Lines, in the place of an earlier one.
 
     JSON Lines files can be split between tasks on read, unlike a file holding
     one JSON array on a single line. Timestamps are written with their offset
     so they read back as the same instants.
     """
-
-    def write(rows: DataFrame, to: str) -> None:
-        rows.write.mode("overwrite").option("timestampFormat", SNAPSHOT_TIMESTAMPS).option("ignoreNullFields", "false").json(to)
-
-    def copy(old: str, to: str) -> None:
-        # Line by line, so that nothing is read and rendered anew.
-        df.sparkSession.read.text(old).write.mode("overwrite").text(to)
-
-    _replace(df, path, write, copy)
+    writer = df.write.option("timestampFormat", SNAPSHOT_TIMESTAMPS).option("ignoreNullFields", "false")
+    replace_folder(df.sparkSession, path, writer.json)

@@ -149,3 +149,10 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder the caller has written in this run."""
     fs, p = _file_system(spark, path)
     fs.delete(p, True)
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a folder within its file system."""
+    fs, p = _file_system(spark, path)
+    if not fs.rename(p, _file_system(spark, to)[1]):
+        raise OSError(f"could not rename {path} to {to}")

@@ -13,6 +13,7 @@ from marquee.plans import (
     listings,
     merge,
     quality,
+    repair,
     responses,
     schedule,
     streams,
@@ -69,6 +70,9 @@ QUERIES = {
     "listing_lifespan": history.listing_lifespan,
     "venue_double_bookings": history.venue_double_bookings,
     "price_history": history.price_history,
+    "event_change_notices": history.event_change_notices,
+    "forecast_gap_fill": forecasts.forecast_gap_fill,
+    "schedule_late_repair": repair.schedule_late_repair,
     "forecast_revisions": history.forecast_revisions,
     "forecast_lead_drift": history.forecast_lead_drift,
     "market_week_prices": history.market_week_prices,
