@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from marquee.operators.holidays import holiday_table
 from marquee.operators.pages import page_records
 from marquee.plans import inputs
+from marquee.plans.backfill import SCHEDULE_SCHEMA
 from marquee.plans.jobs import CLEAN_LISTINGS_SCHEMA
 from marquee.sources import replace_table, scratch_dir
 from marquee.sources.schemas import FORECAST_RECORDS, LISTING_PAGES, LISTING_RECORDS
@@ -22,6 +23,7 @@ from marquee.sources.versioned import VersionedTable
 from marquee.streaming import forecasts as fstreams
 from marquee.streaming import listings as lstreams
 from marquee.streaming import schedule as sstreams
+from marquee.streaming.live import LiveSchedule, both_feeds
 from marquee.streaming.sinks import append_to_table, replace_by_key, run_until_done, upsert_batches
 from marquee.streaming.sources import landed_stream
 
@@ -30,8 +32,8 @@ from marquee.streaming.sources import landed_stream
 MAX_FILES = 1000
 
 
-def _landed(spark: SparkSession, tables_dir: str, table: str, schema: StructType | str) -> DataFrame:
-    return landed_stream(spark, f"{tables_dir.rstrip('/')}/{table}*.parquet", schema, MAX_FILES)
+def _landed(spark: SparkSession, tables_dir: str, table: str, schema: StructType | str, max_files: int = MAX_FILES) -> DataFrame:
+    return landed_stream(spark, f"{tables_dir.rstrip('/')}/{table}*.parquet", schema, max_files)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,3 +140,18 @@ def schedule_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
         spark.read.parquet(f"{root}/holidays"),
     )
     return _append(spark, stream, root)
+
+
+def live_schedule_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
+    """One schedule row per event, renewed by newer records and by newer forecasts.
+
+    The holiday table is built beforehand from the landed lookups."""
+    root = _root(spark, out_dir, "live_schedule")
+    replace_table(inputs.holidays(spark, tables_dir), f"{root}/holidays")
+    live = LiveSchedule(spark, root, spark.read.parquet(f"{root}/holidays"), CLEAN_LISTINGS_SCHEMA, SCHEDULE_SCHEMA)
+    stream = both_feeds(
+        _landed(spark, tables_dir, "listing_records", LISTING_RECORDS, max_files),
+        _landed(spark, tables_dir, "forecast_records", FORECAST_RECORDS, max_files),
+    )
+    run_until_done(upsert_batches(stream, live.merge, f"{root}/checkpoint"))
+    return live.read()

@@ -50,6 +50,14 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(vs[-1]))
 
+    def read_all(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """All rows of the committed versions from ``first`` to ``last``, for tables whose
+        versions add to one another. Needs a schema."""
+        vs = [v for v in self.versions() if v >= first and (last is None or v <= last)]
+        if not vs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self.version_path(v) for v in vs])
+
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: the next one).
 

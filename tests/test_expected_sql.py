@@ -96,6 +96,7 @@ QUERIES = {
     "current_listings_stream": streams.current_listings_stream,
     "forecast_stream_latest": streams.forecast_stream_latest,
     "page_stream_records": streams.page_stream_records,
+    "live_schedule_stream": streams.live_schedule_stream,
     "schedule_stream": streams.schedule_stream,
 }
 
