@@ -8,6 +8,7 @@ from marquee.operators import approx, series, stats
 from marquee.operators.changes import change_notices
 from marquee.operators.profile import table_preview as preview
 from marquee.operators.profile import table_summary as summary
+from marquee.operators.reissues import reissued_events as reissues
 from marquee.operators.schedule import attach_holidays, attach_weather, us_calendar, with_snapshot_date
 from marquee.plans import inputs
 from marquee.plans.inputs import landed
@@ -38,6 +39,11 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.price_history(inputs.listings(spark, tables_dir))
 
 
+def reissued_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that vanished and came back under a new id."""
+    return reissues(inputs.listings(spark, tables_dir))
+
+
 def event_change_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancelled, rescheduled and moved events, with what was known before."""
     return change_notices(landed(spark, tables_dir).listing_records)

@@ -22,6 +22,7 @@ from marquee.operators.holidays import holiday_names, holiday_table, latest_answ
 from marquee.operators.listings import clean_listings
 from marquee.operators.pages import missing_pages, page_event_records
 from marquee.operators.schedule import SCHEDULE_ORDER, schedule_rows
+from marquee.operators.versions import listing_versions as versions
 from marquee.plans.inputs import FORECASTS_FOR_CLEANING, landed
 from marquee.sources import read_json, read_table, replace_folder, replace_table, scratch_dir, write_json_snapshot
 from marquee.sources.schemas import EVENT_FIELDS, PERIOD_FIELDS, RAW_LOOKUPS
@@ -241,3 +242,11 @@ def landed_schedule_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     path = _out(spark, out_dir, "landed_schedule")
     replace_folder(spark, path, build)
     return spark.read.parquet(f"{path}/schedule")
+
+
+def listing_versions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store every version of each listing with the time it was valid. Look listings up as
+    they stood at a moment with :func:`marquee.operators.versions.valid_at`."""
+    path = _out(spark, out, "listing_versions")
+    replace_table(versions(clean_listings(landed(spark, tables_dir).listing_records)), path)
+    return spark.read.parquet(path)

@@ -9,6 +9,8 @@ the session's shared checkpoint folder); running again with the same
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,7 @@ from marquee.streaming import forecasts as fstreams
 from marquee.streaming import listings as lstreams
 from marquee.streaming import schedule as sstreams
 from marquee.streaming.live import LiveSchedule, both_feeds
+from marquee.streaming.overdue import OverduePages
 from marquee.streaming.sinks import append_to_table, replace_by_key, run_until_done, upsert_batches
 from marquee.streaming.sources import landed_stream
 
@@ -155,3 +158,18 @@ def live_schedule_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     )
     run_until_done(upsert_batches(stream, live.merge, f"{root}/checkpoint"))
     return live.read()
+
+
+def overdue_pages_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    wait: dt.timedelta = dt.timedelta(minutes=10),
+    max_files: int = MAX_FILES,
+) -> DataFrame:
+    """Search pages that did not arrive within ``wait`` of being announced."""
+    root = _root(spark, out_dir, "overdue_pages")
+    overdue = OverduePages(spark, root, wait)
+    pages = _landed(spark, tables_dir, "listing_pages", LISTING_PAGES, max_files)
+    run_until_done(upsert_batches(pages, overdue.merge, f"{root}/checkpoint"))
+    return overdue.read()

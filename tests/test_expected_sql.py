@@ -97,6 +97,8 @@ QUERIES = {
     "forecast_stream_latest": streams.forecast_stream_latest,
     "page_stream_records": streams.page_stream_records,
     "live_schedule_stream": streams.live_schedule_stream,
+    "overdue_pages_stream": streams.overdue_pages_stream,
+    "listing_versions": jobs.listing_versions,
     "schedule_stream": streams.schedule_stream,
 }
 
