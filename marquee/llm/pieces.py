@@ -9,9 +9,9 @@ way on every run and on every executor.
 Every occurrence of a word draws its own skips, from the document's key and its place in
 it. What a split depends on is only the word and which of the merges that came up were
 skipped; a task keeps splits by these and looks them up, with a bound on how many it
-keeps. The merging itself is
-done here, since the library offers dropout only from its own random state; the
-model file (``.model``, type BPE with byte fallback) is read through the library.
+keeps. The library splits words in which nothing is skipped. Merging with skips is done
+here, since the library offers dropout only from its own random state. The model file
+(``.model``) must be of type BPE with byte fallback.
 Spaces, line breaks and the space mark itself all survive the round trip.
 """
 
@@ -39,13 +39,17 @@ CHUNK = re.compile(r"\n| *[^ \n]+| +")
 KEPT_SPLITS = 800_000
 #: Words with more merges than this are split anew each time: their skips hardly ever repeat.
 MOST_MERGES = 30
+#: Words up to this many characters are merged by scanning, longer ones with a heap.
+SCANNED = 40
+NEVER = math.inf
 
 
 class PieceModel:
     """A byte-pair vocabulary with merge-dropout at ``rate``, keyed by ``seed``."""
 
     def __init__(self, path: str, rate: float, seed: int):
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        model = self.library = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.byte_ids = {i for i in range(model.get_piece_size()) if model.is_byte(i)}
         self.packed: dict[str, bytes] = {}
         self.ranks: dict[str, float] = {}
         self.bytes_of: list[bytes] = []
@@ -74,6 +78,38 @@ class PieceModel:
         merges came up. Those numbered in ``skipped`` are not made."""
         # A space mark in the text itself becomes a character no piece has.
         written = chunk.replace(MARK, "\n").replace(" ", MARK)
+        symbols, offers = (self._scan if len(written) <= SCANNED else self._agenda)(written, skipped)
+        packed = self.packed
+        try:
+            return b"".join([packed[s] for s in symbols]), offers
+        except KeyError:
+            own = "\n" if chunk == "\n" else MARK
+            spelt = [[packed[s]] if s in packed else [self.packed_bytes[b] for b in s.replace("\n", own).encode()] for s in symbols]
+            return b"".join([i for ids in spelt for i in ids]), offers
+
+    def _scan(self, written: str, skipped: Container[int]) -> tuple[list[str], int]:
+        """Symbols of a short word: looking through all waiting merges for the best one
+        is faster than keeping them in a heap."""
+        rank = self.ranks.get
+        symbols = list(written)
+        waiting = [rank(pair, NEVER) for pair in map(str.__add__, written, written[1:])]
+        offers = 0
+        while waiting and (best := min(waiting)) != NEVER:
+            i = waiting.index(best)
+            offers += 1
+            if offers - 1 in skipped:
+                waiting[i] = NEVER
+                continue
+            pair = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del waiting[i]
+            if i < len(waiting):
+                waiting[i] = rank(pair + symbols[i + 1], NEVER)
+            if i:
+                waiting[i - 1] = rank(symbols[i - 1] + pair, NEVER)
+        return symbols, offers
+
+    def _agenda(self, written: str, skipped: Container[int]) -> tuple[list[str], int]:
+        """Symbols of a word of any length."""
         symbols: list[str | None] = list(written)
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -99,15 +135,18 @@ class PieceModel:
             h = before[i]
             if h >= 0 and (joined := symbols[h] + pair) in ranks:
                 heapq.heappush(agenda, (ranks[joined], h, joined))
-        packed = self.packed
-        ids = b"".join(
-            [
-                packed[symbol] if symbol in packed else b"".join([self.packed_bytes[b] for b in original.encode()])
-                for symbol, original in zip(symbols, chunk)
-                if symbol is not None
-            ]
-        )
-        return ids, offers
+        return [s for s in symbols if s is not None], offers
+
+    def keep_words(self, words: list[str]) -> None:
+        """Splits new words without skips. The library does those that begin with a space,
+        as it puts one before every text, and that need no single bytes."""
+        known = [w for w in words if len(w) > 1 and w[0] == " " and MARK not in w]
+        for word, ids in zip(known, self.library.encode([w[1:] for w in known], num_threads=1)):
+            if self.byte_ids.isdisjoint(ids):
+                # Every merge that came up was made, and took one symbol away.
+                self.kept[word], self.offers[word] = pack(f"<{len(ids)}i", *ids), len(word) - len(ids)
+        for word in words:
+            self.keep_split(word)
 
     def keep_split(self, name: str | tuple) -> bytes:
         """Ids of a word, or of a word and the merges skipped in it."""
@@ -132,8 +171,7 @@ class PieceModel:
             self.kept.clear()
             self.offers.clear()
         chunks = CHUNK.findall(" " + text)
-        for c in {c for c in chunks if c not in self.kept}:
-            self.keep_split(c)
+        self.keep_words([c for c in set(chunks) if c not in self.kept])
         found = list(map(self.kept.__getitem__, chunks))
         if self.log_kept:
             start = xxhash.xxh64_intdigest(pack("<q", key), self.seed & (1 << 64) - 1)

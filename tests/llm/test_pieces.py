@@ -7,7 +7,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.llm.pieces import decode_ids, encode, encoded_pieces, model_path, piece_model
+from marquee.llm.pieces import MARK, decode_ids, encode, encoded_pieces, model_path, piece_model
 
 ODD = ["", " ", "  a", "a  b ", "a\nb\n\n c", "x\ty", "▁", "a▁ b", "é ß 漢字 🙂", "<s> </s> <0x0A>", "\x00\x1f"]
 
@@ -59,3 +59,33 @@ def test_skips_come_at_the_rate():
     pieces = piece_model(model_path(), 0.1, 0)
     gaps = pieces.gaps(5, np.arange(100_000), 0)
     assert all(abs((gaps >= k).mean() - 0.9**k) < 0.01 for k in range(20))
+
+
+def split_plainly(pieces, word, skipped):
+    """All waiting merges are looked through for each one made."""
+    symbols, dropped, offers = [(c, i) for i, c in enumerate(word.replace(" ", MARK))], set(), 0
+    while True:
+        pairs = [(pieces.ranks.get(a + b), i, (i, j, a + b)) for (a, i), (b, j) in zip(symbols, symbols[1:])]
+        pairs = [p for p in pairs if p[0] is not None and p[2] not in dropped]
+        if not pairs:
+            return b"".join(pieces.packed[s] for s, _ in symbols), offers
+        _, i, found = min(pairs)
+        if offers in skipped:
+            dropped.add(found)
+        else:
+            at = [start for _, start in symbols].index(i)
+            symbols[at : at + 2] = [(found[2], i)]
+        offers += 1
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("abdeinorst", min_size=1, max_size=14), st.sets(st.integers(0, 12), max_size=4))
+def test_skips_against_a_plain_version(word, skipped):
+    pieces = piece_model(model_path(), 0.1, 0)
+    assert pieces.split(" " + word, skipped) == split_plainly(pieces, " " + word, skipped)
+
+
+def test_short_and_long_words_merge_alike():
+    pieces = piece_model(model_path(), 0.1, 0)
+    for word in ("▁international", "▁a\nb", "▁", "▁▁▁x", "internationalisation" * 3):
+        assert pieces._scan(word, ()) == pieces._agenda(word, ())
