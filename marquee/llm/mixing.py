@@ -29,12 +29,19 @@ from marquee.llm.words import documents, n_words
 from marquee.sources.tables import keep
 
 
-def _rows(docs: DataFrame, doc_id: str, source: str, text: str, preference: str | None) -> list[Column]:
+def _rows(docs: DataFrame, doc_id: str, source: str, text: str, preference: Column | None) -> list[Column]:
     """What the plan knows a document by: source, id, hash of the text, preference."""
-    preferred = F.lit(1.0) if preference is None else F.greatest(F.coalesce(F.col(preference).cast("double"), F.lit(0.0)), F.lit(1e-6))
+    preferred = F.lit(1.0) if preference is None else F.greatest(F.coalesce(preference.cast("double"), F.lit(0.0)), F.lit(1e-6))
     return [F.col(source).alias("source"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("copy"), preferred.alias("preference")]
 
 
+def running_text(text: Column, most: int = 20) -> Column:
+    """Words per line, from 1 to ``most``: a preference for running text over menus,
+    lists and tables. A null text has 1."""
+    lines = 1 + F.length(text) - F.length(F.replace(text, F.lit("\n")))
+    return F.greatest(F.lit(1.0), F.least(F.lit(float(most)), F.coalesce(n_words(text) / lines, F.lit(1.0))))
+
+
 def targets(sizes: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Words each source should give. ``sizes`` has one row per source with its
     ``weight`` and ``source_size``; ``share`` is the total as a part of all words.
@@ -146,7 +153,7 @@ def _copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     return ranked.withColumn("copies", F.col("whole") + extra.cast("long"))
 
 
-def sized_rows(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", preference: str | None = None) -> DataFrame:
+def sized_rows(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", preference: Column | None = None) -> DataFrame:
     """The documents as the plan sees them, with their number of words."""
     return keep(docs.select(*_rows(docs, doc_id, source, text, preference), n_words(F.col(text)).alias("size")), "document_sizes")
 
@@ -160,13 +167,13 @@ def mix(
     doc_id: str = "doc_id",
     source: str = "source",
     text: str = "text",
-    preference: str | None = None,
+    preference: Column | None = None,
 ) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it.
 
     ``weights`` has one row per source (``source``, ``weight`` above 0); sources
-    without a weight are left out. ``preference`` may name a column of numbers:
-    within a source, documents are then sampled in proportion to it. A null source
+    without a weight are left out. ``preference`` may be a number for each
+    row: within a source, documents are then sampled in proportion to it. A null source
     is a source of its own. Documents without words have size 0 and come along
     with their source's whole copies. Rows alike in id and text are taken alike.
     """
@@ -184,9 +191,10 @@ def cycled_weights(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), source
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words a mix of all ``documents`` takes from each of them."""
+    """How many words a mix of all ``documents`` takes from each of them, when running
+    text is preferred."""
     docs = documents(spark, tables_dir)
-    rows = sized_rows(docs)
+    rows = sized_rows(docs, preference=running_text(F.col("text")))
     plan = plan_mix(rows, cycled_weights(docs), share=1.5, max_copies=2, seed=0)
     return _copies(rows, plan, seed=0).select(
         F.col("id").alias("doc_id"), "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
