@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.line_dedup import dedup_lines
-from marquee.llm.mixing import cycled_weights, mix
+from marquee.llm.mixing import cycled_weights, mix, running_text
 from marquee.llm.pieces import encode, model_path
 from marquee.llm.quality import judge
 from marquee.llm.simhash import keep_one_of_each
@@ -42,8 +42,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or samples documents until each source has its share."""
-    return mix(docs, cycled_weights(docs), share=1.5, max_copies=2)
+    """Repeats or samples documents until each source has its share, running text first."""
+    return mix(docs, cycled_weights(docs), share=1.5, max_copies=2, preference=running_text(F.col("text")))
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
