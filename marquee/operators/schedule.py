@@ -194,11 +194,16 @@ def first_rows(schedule_df: DataFrame, n: int = 100) -> DataFrame:
 PRECIPITATION_WORDS = ("rain", "snow", "shower", "thunderstorm")
 
 
-def precipitation_events(schedule_df: DataFrame) -> DataFrame:
-    """Schedule rows whose day or night forecast calls for precipitation."""
+def calls_for_precipitation() -> Column:
+    """Whether a schedule row's day or night forecast names rain or snow; false without one."""
     pattern = "(?i)(" + "|".join(PRECIPITATION_WORDS) + ")"
     wet = F.col("daytime_forecast").rlike(pattern) | F.col("night_forecast").rlike(pattern)
-    return schedule_df.where(F.coalesce(wet, F.lit(False))).select(
+    return F.coalesce(wet, F.lit(False))
+
+
+def precipitation_events(schedule_df: DataFrame) -> DataFrame:
+    """Schedule rows whose day or night forecast calls for precipitation."""
+    return schedule_df.where(calls_for_precipitation()).select(
         "snapshot_date", "id", "start_date", "start_time", "city",
         "daytime_forecast", "night_forecast",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import approx, series, stats
+from marquee.operators.alternatives import dry_alternatives as alternatives
 from marquee.operators.changes import change_notices
 from marquee.operators.profile import table_preview as preview
 from marquee.operators.profile import table_summary as summary
@@ -81,6 +82,13 @@ def current_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dry_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each event with rain or snow in its forecast, the nearest dry one of its kind."""
+    current = inputs.current_listings(spark, tables_dir, "start_date", "city", "event_type")
+    forecast = attach_weather(with_snapshot_date(current), inputs.forecasts(spark, tables_dir))
+    return alternatives(forecast, landed(spark, tables_dir).city_grid)
+
+
 def distinct_events_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.distinct_events_approx(landed(spark, tables_dir).listing_records)
 

@@ -4,12 +4,14 @@ holiday lookups."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import utc_date
 from marquee.operators import grid, holidays, pages
+from marquee.operators.inventory import field_inventory
 from marquee.operators.scope import stack_batches as stack
 from marquee.plans.inputs import landed
 
@@ -82,3 +84,12 @@ def holiday_calendar(
 def holiday_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates in each country's lookup range with no usable answer."""
     return holidays.holiday_gaps(landed(spark, tables_dir).holiday_responses)
+
+
+def feed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field found in the landed response bodies, to notice when a feed changes."""
+    bodies = [
+        landed(spark, tables_dir).read(name, schema="body STRING, fetched_at TIMESTAMP").select(F.lit(name).alias("source"), "body", "fetched_at")
+        for name in ("listing_pages", "forecast_responses", "holiday_responses")
+    ]
+    return field_inventory(reduce(DataFrame.unionByName, bodies))

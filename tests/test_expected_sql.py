@@ -72,6 +72,8 @@ QUERIES = {
     "price_history": history.price_history,
     "event_change_notices": history.event_change_notices,
     "forecast_gap_fill": forecasts.forecast_gap_fill,
+    "dry_alternatives": history.dry_alternatives,
+    "feed_field_inventory": responses.feed_field_inventory,
     "schedule_late_repair": repair.schedule_late_repair,
     "forecast_revisions": history.forecast_revisions,
     "forecast_lead_drift": history.forecast_lead_drift,
