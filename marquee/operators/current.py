@@ -28,12 +28,3 @@ def newest_per_key(df: DataFrame, key: str = "id", order: Sequence[str] = RECENC
         .select(key, "_newest.*")
         .select(*df.columns)
     )
-
-
-def merge_newest(current: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
-    """Upsert ``updates`` into ``current`` keeping the newest row per key.
-
-    An older or equally new row never replaces the stored one, so merging a
-    batch twice, or batches out of order, gives the same table.
-    """
-    return newest_per_key(current.unionByName(updates.select(*current.columns)), key)

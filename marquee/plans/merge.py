@@ -1,9 +1,8 @@
 """Upserting clean listings into the current-listings table.
 
-The table keeps the newest record of every event id and is stored as a
-:class:`~marquee.sources.versioned.VersionedTable`: each merge writes a new
-version, so a reader never sees a half-written merge and a failed merge
-leaves the previous version in place.
+The table keeps the newest record of every event id. Each merge adds a part to it and does
+not rewrite it (:class:`~marquee.sources.merged.MergedTable`), so a failed merge leaves the
+table as it was.
 """
 
 from __future__ import annotations
@@ -11,28 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions import utc_date
-from marquee.operators.current import merge_newest, newest_per_key
+from marquee.operators.current import newest_per_key
 from marquee.plans import inputs
 from marquee.plans.jobs import CLEAN_LISTINGS_SCHEMA
 from marquee.sources import scratch_dir
-from marquee.sources.versioned import VersionedTable
+from marquee.sources.merged import MergedTable
 
 
-def current_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, CLEAN_LISTINGS_SCHEMA)
-
-
-def merge_batch(table: VersionedTable, batch: DataFrame, version: int | None = None) -> int:
-    """Merge one batch of clean listings into the current table.
-
-    A row replaces the stored row of its id only when it is newer, so
-    merging the same batch again leaves the same rows. With ``version``
-    (a batch number) the merge reads the newest version before it, and a
-    replay of an already committed batch is skipped.
-    """
-    current = table.read(before=version)
-    merged = newest_per_key(batch) if current is None else merge_newest(current, batch)
-    return table.commit(merged, version)
+def current_table(spark: SparkSession, path: str) -> MergedTable:
+    """The current-listings table at ``path``. A row replaces the stored row of its id only
+    when it is newer, so adding the same batch again leaves the same rows."""
+    return MergedTable(spark, path, CLEAN_LISTINGS_SCHEMA, newest_per_key)
 
 
 def current_listings_merge(
@@ -50,11 +38,11 @@ def current_listings_merge(
     table = current_table(spark, out or scratch_dir(spark, "current_listings"))
     clean = inputs.listings(spark, tables_dir)
     if batches <= 1:
-        merge_batch(table, clean)
+        table.add(clean)
         return table.read()
     day = utc_date("fetched_at")
     days = sorted(r.d for r in clean.select(day.alias("d")).distinct().collect())
     size = -(-len(days) // batches)
     for i in range(0, len(days), size):
-        merge_batch(table, clean.where(day.isin(days[i : i + size])))
+        table.add(clean.where(day.isin(days[i : i + size])))
     return table.read()

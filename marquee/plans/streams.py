@@ -19,15 +19,16 @@ from marquee.operators.pages import page_records
 from marquee.plans import inputs
 from marquee.plans.backfill import SCHEDULE_SCHEMA
 from marquee.plans.jobs import CLEAN_LISTINGS_SCHEMA
+from marquee.plans.merge import current_table
 from marquee.sources import replace_table, scratch_dir
+from marquee.sources.merged import MergedTable
 from marquee.sources.schemas import FORECAST_RECORDS, LISTING_PAGES, LISTING_RECORDS
-from marquee.sources.versioned import VersionedTable
 from marquee.streaming import forecasts as fstreams
 from marquee.streaming import listings as lstreams
 from marquee.streaming import schedule as sstreams
 from marquee.streaming.live import LiveSchedule, both_feeds
 from marquee.streaming.overdue import OverduePages
-from marquee.streaming.sinks import append_to_table, replace_by_key, run_until_done, upsert_batches
+from marquee.streaming.sinks import append_to_table, run_until_done, upsert_batches
 from marquee.streaming.sources import landed_stream
 
 
@@ -72,14 +73,10 @@ def listings_stream_dedupe(spark: SparkSession, tables_dir: str, out_dir: str |
 def listing_arrivals_hourly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Records landed per market in each hour."""
     root = _root(spark, out_dir, "arrivals_hourly")
-    table = VersionedTable(spark, f"{root}/table")
+    table = MergedTable(spark, f"{root}/table", "window_start TIMESTAMP, market INT, records BIGINT", lstreams.latest_counts)
     stream = lstreams.arrivals_hourly(_records(spark, tables_dir))
-    merge = replace_by_key(table, ("window_start", "market"))
-    run_until_done(upsert_batches(stream, merge, f"{root}/checkpoint", output_mode="update"))
-    result = table.read()
-    if result is None:
-        return spark.createDataFrame([], "window_start TIMESTAMP, market INT, records BIGINT")
-    return result
+    run_until_done(upsert_batches(stream, table.add, f"{root}/checkpoint", output_mode="update"))
+    return table.read()
 
 
 def fetched_hourly_watermarked(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,28 +97,19 @@ def late_listings_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 def current_listings_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned landing records merged by id into the current-listings table."""
     root = _root(spark, out_dir, "current_stream")
-    table = VersionedTable(spark, f"{root}/table", CLEAN_LISTINGS_SCHEMA)
+    table = current_table(spark, f"{root}/table")
     stream = lstreams.clean_stream(_records(spark, tables_dir))
-    run_until_done(upsert_batches(stream, lstreams.merge_current(table), f"{root}/checkpoint"))
-    result = table.read()
-    return result if result is not None else spark.createDataFrame([], CLEAN_LISTINGS_SCHEMA)
+    run_until_done(upsert_batches(stream, table.add, f"{root}/checkpoint"))
+    return table.read()
 
 
 def forecast_stream_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest forecast per city, date and day or night."""
     root = _root(spark, out_dir, "forecast_latest")
-    table = VersionedTable(spark, f"{root}/table")
-    stream = fstreams.forecast_stream(
-        _landed(spark, tables_dir, "forecast_records", FORECAST_RECORDS)
-    )
-    run_until_done(upsert_batches(stream, fstreams.merge_latest(table), f"{root}/checkpoint"))
-    result = table.read()
-    if result is None:
-        return spark.createDataFrame(
-            [], "city STRING, start_date DATE, is_daytime BOOLEAN, fetched_at TIMESTAMP, "
-            "temperature BIGINT, short_forecast STRING"
-        )
-    return result
+    table = MergedTable(spark, f"{root}/table", fstreams.LATEST_SCHEMA, fstreams.latest_periods)
+    stream = fstreams.forecast_stream(_landed(spark, tables_dir, "forecast_records", FORECAST_RECORDS))
+    run_until_done(upsert_batches(stream, table.add, f"{root}/checkpoint"))
+    return table.read()
 
 
 def page_stream_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

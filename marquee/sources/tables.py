@@ -145,6 +145,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    fs, p = _file_system(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder the caller has written in this run."""
     fs, p = _file_system(spark, path)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.forecasts import clean_forecasts
-from marquee.sources.versioned import VersionedTable
 
 LATEST_KEYS = ("city", "start_date", "is_daytime")
+LATEST_SCHEMA = "city STRING, start_date DATE, is_daytime BOOLEAN, fetched_at TIMESTAMP, temperature BIGINT, short_forecast STRING"
 
 
 def latest_periods(periods: DataFrame) -> DataFrame:
@@ -28,17 +28,3 @@ def forecast_stream(records: DataFrame) -> DataFrame:
     return clean_forecasts(records).where(
         F.col("start_date").isNotNull() & F.col("is_daytime").isNotNull()
     )
-
-
-def merge_latest(table: VersionedTable):
-    """A ``foreachBatch`` function keeping the latest period per key."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in table.versions():
-            return
-        current = table.read(before=version)
-        rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-        table.commit(latest_periods(rows), version)
-
-    return merge

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.current import merge_newest, newest_per_key
 from marquee.operators.listings import clean_listings
 from marquee.operators.quality import late_arrivals, row_fingerprint
-from marquee.sources.versioned import VersionedTable
 
 
 def clean_stream(records: DataFrame) -> DataFrame:
@@ -40,6 +38,11 @@ def arrivals_hourly(records: DataFrame) -> DataFrame:
     ).select(F.col("window.start").alias("window_start"), "market", "records")
 
 
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """Of all running counts of an hour and market the last one, which is the highest."""
+    return counts.groupBy("window_start", "market").agg(F.max("records").alias("records"))
+
+
 def fetched_hourly_watermarked(records: DataFrame, delay: str = "2 days") -> DataFrame:
     """Rows per market and fetch hour. Each hour is closed and emitted once
     the fetch-time watermark (latest fetch seen minus ``delay``) passes its
@@ -60,22 +63,3 @@ def fetched_hourly_watermarked(records: DataFrame, delay: str = "2 days") -> Dat
 def late_stream(records: DataFrame) -> DataFrame:
     """Rows that landed more than a day after their fetch, as they arrive."""
     return late_arrivals(records)
-
-
-def merge_current(table: VersionedTable):
-    """A ``foreachBatch`` function merging cleaned rows into the current
-    table by id: newer fetched_at wins, ties as in the batch merge.
-
-    Version ``batch_id + 1`` is written from the newest version before it,
-    so replaying a batch after a failure leaves the table unchanged.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in table.versions():
-            return
-        current = table.read(before=version)
-        merged = newest_per_key(batch) if current is None else merge_newest(current, batch)
-        table.commit(merged, version)
-
-    return merge

@@ -17,10 +17,9 @@ from marquee.operators.current import newest_per_key
 from marquee.operators.lookup import attach
 from marquee.operators.schedule import SCHEDULE_COLUMNS, us_calendar, with_snapshot_date
 from marquee.sources.versioned import VersionedTable
-from marquee.streaming.forecasts import forecast_stream, latest_periods
+from marquee.streaming.forecasts import LATEST_SCHEMA, forecast_stream, latest_periods
 from marquee.streaming.listings import clean_stream
 
-FORECAST_PARTS = "city STRING, start_date DATE, is_daytime BOOLEAN, fetched_at TIMESTAMP, temperature BIGINT, short_forecast STRING"
 WEATHER_KEYS = ["city", "start_date"]
 
 
@@ -49,7 +48,7 @@ class LiveSchedule:
     def __init__(self, spark: SparkSession, root: str, holidays: DataFrame, listing_schema: str, schedule_schema: str):
         self.holidays = holidays
         self.listings = VersionedTable(spark, f"{root}/listings", listing_schema)
-        self.forecasts = VersionedTable(spark, f"{root}/forecasts", FORECAST_PARTS)
+        self.forecasts = VersionedTable(spark, f"{root}/forecasts", LATEST_SCHEMA)
         self.rows = VersionedTable(spark, f"{root}/schedule", f"{schedule_schema}, batch INT")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:

@@ -63,25 +63,3 @@ def run_until_done(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def replace_by_key(table, keys: tuple[str, ...]):
-    """A ``foreachBatch`` function for update-mode aggregations: rows of the
-    batch replace the stored rows with the same key.
-
-    Version ``batch_id + 1`` is built from the newest version before it, so
-    a replayed batch is skipped and leaves the table unchanged.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in table.versions():
-            return
-        current = table.read(before=version)
-        if current is None:
-            table.commit(batch, version)
-            return
-        kept = current.join(batch.select(*keys), list(keys), "left_anti")
-        table.commit(kept.unionByName(batch.select(*current.columns)), version)
-
-    return merge

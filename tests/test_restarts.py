@@ -13,7 +13,6 @@ from marquee.sources import schemas
 from marquee.streaming import listings as lstreams
 from marquee.streaming.sinks import append_to_table, run_until_done, upsert_batches
 from marquee.streaming.sources import landed_stream
-from marquee.sources.versioned import VersionedTable
 
 
 def _multiset(df):
@@ -33,7 +32,7 @@ def test_merge_result_independent_of_batching_and_replay(spark, small_dir, tmp_f
     assert _multiset(one) == _multiset(many)
     table = merge.current_table(spark, os.path.join(tmp_folder, "b"))
     before = _multiset(table.read())
-    merge.merge_batch(table, inputs.listings(spark, small_dir).where(F.col("market") == 6))
+    table.add(inputs.listings(spark, small_dir).where(F.col("market") == 6))
     assert _multiset(table.read()) == before
 
 
@@ -100,15 +99,15 @@ def test_current_stream_replay_and_out_of_order(spark, small_dir, tmp_folder):
     landing = os.path.join(tmp_folder, "landing")
     os.makedirs(landing)
     _land_in_batches(spark, small_dir, landing)
-    table = VersionedTable(spark, os.path.join(tmp_folder, "current"))
+    table = merge.current_table(spark, os.path.join(tmp_folder, "current"))
     stream = lstreams.clean_stream(
         landed_stream(spark, f"{landing}/listing_records*.parquet", schemas.LISTING_RECORDS, 3))
-    merge_fn = lstreams.merge_current(table)
-    run_until_done(upsert_batches(stream, merge_fn, os.path.join(tmp_folder, "ckpt")))
+    run_until_done(upsert_batches(stream, table.add, os.path.join(tmp_folder, "ckpt")))
     expected = _multiset(merge.current_listings_merge(spark, small_dir, os.path.join(tmp_folder, "m")))
     assert _multiset(table.read()) == expected
-    last = table.versions()[-1]
-    merge_fn(inputs.listings(spark, small_dir), last - 1)
+    last = table.parts.versions()[-1]
+    table.add(inputs.listings(spark, small_dir).limit(0), last - 1)
+    assert table.parts.versions()[-1] == last
     assert _multiset(table.read()) == expected
 
 

@@ -15,7 +15,7 @@ def test_versions_show_the_listings_of_any_time(spark, small_dir, tmp_folder):
     clean = inputs.listings(spark, small_dir)
     for moment in (dt.datetime(2026, 3, 20, 12), dt.datetime(2026, 5, 2)):
         table = merge.current_table(spark, f"{tmp_folder}/{moment:%d}")
-        merge.merge_batch(table, clean.where(F.col("fetched_at") <= F.lit(moment)))
+        table.add(clean.where(F.col("fetched_at") <= F.lit(moment)))
         expected = table.read().select("id", *VERSION_CONTENT)
         found = valid_at(versions, moment).select("id", *VERSION_CONTENT)
         assert found.count() == expected.count() > 0
