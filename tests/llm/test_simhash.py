@@ -6,6 +6,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from marquee.llm.simhash import keep_one_of_each, near_duplicates, near_pairs
 
@@ -60,6 +61,13 @@ def test_pairs_for_several_parts(spark):
         assert {(r.a, r.b) for r in near_pairs(prints, 5, parts).collect()} == expected
 
 
+def test_keys_are_not_broadcast(spark, tmp_folder):
+    spark.range(1000).select(F.xxhash64("id").alias("print")).write.parquet(f"{tmp_folder}/prints")
+    pairs = near_pairs(spark.read.parquet(f"{tmp_folder}/prints"), 4)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_of_each_stays(spark):
     copy = "some words that are copied whole from one page to another"
     rows = [(None, copy, "a"), (4, copy, "b"), (2, copy, "c"), (2, copy, "c"), (3, "quite another text stands here alone", None), (None, None, None)]
