@@ -21,14 +21,23 @@ def listing_versions(listings: DataFrame) -> DataFrame:
 
     Of several records of one fetch the newest counts, as in the current-listings table.
     Records are ordered by fetch, so those that land late find their place.
+
+    Whole records are shuffled once, by fetch. Only hashes of their content are lined up
+    over time; what they tell is joined to the records where these lie already.
     """
     order = [c for c in RECENCY if c != "fetched_at"]
     newest = F.max(F.struct(*order, *[c for c in VERSION_CONTENT if c not in order])).alias("_newest")
-    fetched = listings.groupBy("id", "fetched_at").agg(newest).select("id", "fetched_at", *[F.col("_newest")[c].alias(c) for c in VERSION_CONTENT])
-    marked = fetched.withColumn("_content", row_fingerprint(fetched.select(*VERSION_CONTENT)))
+    # Keys within a struct may be NULL and still be joined by plain equality.
+    fetched = (
+        listings.groupBy(F.struct("id", "fetched_at").alias("_fetch"))
+        .agg(newest)
+        .select("_fetch", *[F.col("_newest")[c].alias(c) for c in VERSION_CONTENT])
+    )
+    marked = fetched.select("_fetch.*", row_fingerprint(fetched.select(*VERSION_CONTENT)).alias("_content"))
     opened = steps(marked, ["id"], "fetched_at", "_content")
     following = F.lead("fetched_at").over(Window.partitionBy("id").orderBy("fetched_at"))
-    return opened.select("id", F.col("fetched_at").alias("valid_from"), following.alias("valid_to"), *VERSION_CONTENT)
+    spans = opened.select(F.struct("id", "fetched_at").alias("_fetch"), following.alias("valid_to"))
+    return fetched.join(spans, "_fetch").select("_fetch.id", F.col("_fetch.fetched_at").alias("valid_from"), "valid_to", *VERSION_CONTENT)
 
 
 def valid_at(versions: DataFrame, moment: dt.datetime) -> DataFrame:
