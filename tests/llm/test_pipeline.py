@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from marquee.llm import simhash
 from marquee.sources.tables import keep
 
 
@@ -17,3 +18,16 @@ def test_stages(spark, small_dir):
     encoded = corpus_pipeline.piece_encoding(spark, docs, small_dir).collect()
     assert len(encoded) == counts[4] and all(r.lossless for r in encoded)
     assert corpus_pipeline.run(spark, small_dir).count() == len(encoded)
+
+
+def test_near_dedup_broadcasts_no_search_keys(spark, small_dir, monkeypatch):
+    plans, grouped = [], simhash.connected_components
+
+    def planned(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return grouped(links)
+
+    monkeypatch.setattr(simhash, "connected_components", planned)
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert 0 < corpus_pipeline.near_dedup(spark, docs, small_dir).count() <= docs.count()
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
