@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from struct import pack
+
 import numpy as np
 import sentencepiece
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -89,3 +92,21 @@ def test_short_and_long_words_merge_alike():
     pieces = piece_model(model_path(), 0.1, 0)
     for word in ("▁international", "▁a\nb", "▁", "▁▁▁x", "internationalisation" * 3):
         assert pieces._scan(word, ()) == pieces._agenda(word, ())
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abdeinorst▁\té漢\U0001f642", min_size=1, max_size=45), min_size=1, max_size=8), st.integers(0, 99))
+def test_words_merged_together_are_as_if_alone(words, key):
+    pieces = piece_model(model_path(), 0.4, 0)
+    start = xxhash.xxh64_intdigest(pack("<q", key), 0)
+    alone = [pieces.split_alone(" " + w, start, i) for i, w in enumerate(words)]
+    assert pieces.encode(" ".join(words), key).tobytes() == b"".join(alone)
+
+
+def test_words_with_skips_are_not_merged_one_by_one(monkeypatch):
+    pieces = piece_model(model_path(), 0.1, 0)
+    calls, split = [], pieces.split
+    monkeypatch.setattr(pieces, "split", lambda *word: calls.append(word) or split(*word))
+    text = " ".join(f"international{a}{b}" for a in "abdeinorst" for b in "abdeinorst")
+    assert pieces.decode(pieces.encode(text, 1).tolist()) == text
+    assert len(calls) < 5
