schedule_late_repair: build each partition once for all runs that are due

Symptom: The job shuffled 6.5 times what it read, since a few late records made it build whole partitions again.
Evidence: Runs are done 31 to a job, and each job rebuilt about ten partitions that the job before it had just written: 949,000 rows were joined and sorted for a table of 651,000.
Fix: A partition is built in the first job that needs it, from all records landed by the last run due; later jobs take its row counts from there. The table and the run log are the same.
Effect: at 1 GB of input CPU 723 -> 511 s, shuffle 6.76 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 2366 -> 1744 s, shuffle 40.26 -> 28.55 GB, spill 0.00 -> 0.00 GB, read 12.74 -> 8.79 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 344 -> 310 MB; with hot keys, at 1 GB of input CPU 592 -> 542 s, shuffle 6.32 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.35 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 344 -> 279 MB.

@@ -6,9 +6,9 @@ records landed by its end, and leaves the others alone. The run log says what ea
 did. It is written after the partitions, so a run that was stopped is done again as a
 whole, and a run in the log is never repeated.
 
-Runs that are due together share a Spark job. A partition is then built once, as the last of
-them leaves it; every stored row carries the date on which its record landed, which
-tells how many rows the partition had after each run.
+Runs that are due together build each partition once, in the first job that needs it and as
+the last of them leaves it; every stored row carries the date on which its record landed,
+which tells how many rows the partition had after each run.
 """
 
 from __future__ import annotations
@@ -54,12 +54,17 @@ def schedule_late_repair(spark: SparkSession, tables_dir: str, out_dir: str | No
     pairs = records.groupBy(utc_date("landed_at").alias("run"), utc_date("fetched_at").alias("snapshot")).count().collect()
     done = {r.run_date for r in read_run_log(spark, log).select("run_date").distinct().collect()}
     due = sorted({r.run for r in pairs} - done)
+    stored: dict[dt.date, dict[dt.date, int]] = {}
     for i in range(0, len(due), runs_per_job):
         runs = due[i : i + runs_per_job]
         arrivals = [(r.run, r.snapshot, r["count"]) for r in pairs if r.run in runs]
-        stored = repair_dates(spark, tables_dir, table, sorted({snapshot for _, snapshot, _ in arrivals}), runs[-1])
+        # What an earlier job built holds the records of these runs already.
+        if dates := sorted({snapshot for _, snapshot, _ in arrivals} - stored.keys()):
+            stored |= {date: {} for date in dates}
+            for (date, landed), rows in repair_dates(spark, tables_dir, table, dates, due[-1]).items():
+                stored[date][landed] = rows
         entries = [
-            (run, snapshot, n, sum(rows for (date, landed), rows in stored.items() if date == snapshot and landed <= run))
+            (run, snapshot, n, sum(rows for landed, rows in stored[snapshot].items() if landed <= run))
             for run, snapshot, n in sorted(arrivals)
         ]
         spark.createDataFrame(entries, RUN_LOG).coalesce(1).write.mode("append").parquet(log)

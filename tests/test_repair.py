@@ -58,3 +58,19 @@ def test_stopped_before_the_log(spark, few_days, tmp_folder, monkeypatch):
     assert _table(spark, root) == _rows(schedule.schedule(spark, few_days))
     runs = len(done)
     assert _rows(repair.schedule_late_repair(spark, few_days, root)) == _rows(log) and len(done) == runs
+
+
+def test_late_records_do_not_build_a_partition_twice(spark, few_days, tmp_folder, monkeypatch):
+    built = []
+
+    def build(*args, real=repair.repair_dates):
+        built.extend(args[3])
+        return real(*args)
+
+    monkeypatch.setattr(repair, "repair_dates", build)
+    log = repair.schedule_late_repair(spark, few_days, f"{tmp_folder}/once", runs_per_job=2).collect()
+    late = [r for r in log if r.snapshot_date < r.run_date]
+    assert late and len(built) == len(set(built)) == len({r.snapshot_date for r in log})
+    for r in late:
+        before = max((x for x in log if x.snapshot_date == r.snapshot_date and x.run_date < r.run_date), key=lambda x: x.run_date)
+        assert r.schedule_rows > before.schedule_rows > 0
