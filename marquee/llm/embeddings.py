op5_embedding_groups: compare the vectors of many small buckets in one call

Symptom: Finding near vectors took 4,748 CPU seconds per GB of vectors, three quarters of them in Python.
Evidence: Each bucket of a Hamming table was a call to Python of its own. Most buckets hold a few vectors, so building tables and arrays cost far more than comparing. The stage with these calls took 78 seconds of task time; now it takes 11.
Fix: Buckets are dealt to parts of about 512 vectors, and a call compares the vectors within each bucket of its part. Large buckets are still cut into chunks. Links and groups are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 436 -> 308 s, shuffle 0.84 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 138 -> 71 MB; at 6 GB of input CPU 4600 -> 1499 s, shuffle 17.33 -> 25.18 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.37 GB, longest task 104 -> 72 s, peak JVM execution memory of a task 420 -> 268 MB; with hot keys, at 0.6 GB of input CPU 461 -> 343 s, shuffle 1.11 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -11,10 +11,10 @@ With more vectors, keys get longer, so that buckets stay small, and tables more
 numerous, so that two vectors at the limit still meet with the recall asked for. Keys
 stop growing where that would take more than 200 tables; buckets grow from there on. A
 large bucket (a thousand copies of one vector) is cut into chunks, and each pair
-of chunks is a piece of work of its own: rows grow with chunks per bucket, memory does not
-grow. What leaves a piece of work is a count per vector and enough links to
-connect what is connected, never all pairs. A pair that meets in several tables is
-counted in the first.
+of chunks is compared apart from the others: rows grow with chunks per bucket, memory
+does not grow. Small buckets share a piece of work. What leaves a piece of work is a count
+per vector and enough links to connect what is connected, never all pairs. A pair that
+meets in several tables is counted in the first.
 """
 
 from __future__ import annotations
@@ -90,24 +90,30 @@ def _coded(vectors: DataFrame, size: int, rotation: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(code, "rep long, copies long, vector array<double>, code long")
 
 
-def _linked_in_chunk(size: int, cosine: float, masks: list[int]):
-    """The comparison of one piece of work: the rows of two chunks of a bucket (or of
-    one chunk with itself)."""
+def _linked_in_chunks(size: int, cosine: float, masks: list[int]):
+    """The comparison of one piece of work: in each of its buckets, the rows of two chunks
+    (or of one chunk with itself)."""
     keys = np.array(masks, np.uint64)
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         table = int(key[0].as_py())
-        first = rows.column("side").to_numpy() == 0
-        second = first if key[2].as_py() == key[3].as_py() else ~first
+        side = rows.column("side").to_numpy()
+        bits = rows.column("code").to_numpy().view(np.uint64) & keys[table]
+        order = np.lexsort((side, bits))
+        rows, side, bits = rows.take(order), side[order], bits[order]
         reps, copies = rows.column("rep").to_numpy(), rows.column("copies").to_numpy()
         codes = rows.column("code").to_numpy().view(np.uint64)
         unit = _unit(_matrix(rows.column("vector"), size))
-        a, b = np.flatnonzero(first), np.flatnonzero(second)
-        near = unit[a] @ unit[b].T >= cosine
-        if second is first:
-            near = np.triu(near, 1)
-        i, j = np.nonzero(near)
-        i, j = a[i], b[j]
+        starts = np.append(0, np.flatnonzero(bits[1:] != bits[:-1]) + 1)
+        ends = np.append(starts[1:], len(bits))
+        cuts = starts + np.add.reduceat(side == 0, starts, dtype=np.int64)
+        seconds = starts if key[2].as_py() == key[3].as_py() else cuts
+        near = []
+        for start, cut, second, end in zip(*(x.tolist() for x in (starts, cuts, seconds, ends)), strict=True):
+            i, j = np.nonzero(unit[start:cut] @ unit[second:end].T >= cosine)
+            near.append((i + start, j + second))
+        i, j = (np.concatenate(x) for x in zip(*near, strict=True))
+        i, j = i[i < j], j[i < j]
         apart = codes[i] ^ codes[j]
         new = np.ones(len(i), bool)
         for mask in keys[:table]:
@@ -147,8 +153,10 @@ def _links(named: DataFrame, size: int, n: int, cosine: float, recall: float) ->
         F.sequence(F.lit(0), F.col("chunks") - 1),
         lambda c: F.struct(F.least(c, own).alias("low"), F.greatest(c, own).alias("high"), F.when(own > c, 1).otherwise(0).alias("side")),
     )
-    work = placed.select("rep", "copies", "vector", "code", "table", "bits", F.inline(others)).groupBy("table", "bits", "low", "high")
-    return keep(work.applyInArrow(_linked_in_chunk(size, cosine, masks), "rep long, links long, other long"), "linked_vectors")
+    # Most buckets are small: those of a part are compared in one call.
+    part = F.pmod(F.xxhash64("bits"), F.lit(math.ceil(n / CHUNK))).alias("part")
+    work = placed.select("rep", "copies", "vector", "code", "table", part, F.inline(others)).groupBy("table", "part", "low", "high")
+    return keep(work.applyInArrow(_linked_in_chunks(size, cosine, masks), "rep long, links long, other long"), "linked_vectors")
 
 
 def near_vectors(

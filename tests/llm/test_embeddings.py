@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from marquee.llm.embeddings import embedding_groups, hamming_tables, near_vectors
+from marquee.llm.embeddings import _linked_in_chunks, embedding_groups, hamming_tables, near_vectors
 
 
 def all_pairs(ids, vectors, cosine=0.9):
@@ -74,3 +75,17 @@ def test_vectors_of_several_lengths(spark):
     rows = [(i, [1.0, 2.0, 0.5 + i / 100]) for i in range(4)] + [(5, [3.0, 1.0]), (6, [3.0, 1.0]), (7, [6.0, 2.0])]
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (3, 0) for i in range(4)} | {i: (2, 5) for i in (5, 6, 7)}
+
+
+def test_buckets_compared_in_one_call_stay_apart():
+    """Equal vectors in three buckets: within one chunk, then between two."""
+    rows = pa.table({"rep": [3, 1, 4, 2, 5, 6], "code": [5, 0, 1, 4, 4, 2], "side": [0, 0, 1, 1, 1, 1], "copies": [1] * 6, "vector": [[1.0, 2.0]] * 6})
+    compare = _linked_in_chunks(2, 0.9, [3])
+
+    def linked(rows, low, high):
+        return {(r["rep"], r["links"]): r["other"] for r in compare(tuple(map(pa.scalar, (0, 0, low, high))), rows).to_pylist()}
+
+    whole = linked(rows.set_column(2, "side", pa.array([0] * 6)), 0, 0)
+    assert whole.keys() == {(1, 2), (2, 2), (5, 2), (3, 1), (4, 1)}
+    assert len({whole[1, 2], whole[2, 2], whole[5, 2]}) == 1 and whole[3, 1] == whole[4, 1] in (3, 4)
+    assert linked(rows, 0, 1).keys() == {(1, 2), (2, 1), (5, 1), (3, 1), (4, 1)}
