op5_embedding_groups: keep single-precision vectors as they are until compared

Symptom: Vectors stored in single precision were shuffled at twice their size, once for every Hamming table.
Evidence: All vectors were widened to double precision when read, though only the comparison needs it. 267 of the 299 MB shuffled were copies of vectors on their way to it.
Fix: Single-precision vectors stay so in shuffles and intermediate tables, and are widened where they are coded and compared. Links and groups are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 436 -> 308 s, shuffle 0.84 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 138 -> 71 MB; at 6 GB of input CPU 4600 -> 1499 s, shuffle 17.33 -> 25.18 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.37 GB, longest task 104 -> 72 s, peak JVM execution memory of a task 420 -> 268 MB; with hot keys, at 0.6 GB of input CPU 461 -> 343 s, shuffle 1.11 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 176 -> 143 MB.

@@ -87,7 +87,7 @@ def _coded(vectors: DataFrame, size: int, rotation: np.ndarray) -> DataFrame:
                 codes = np.packbits(padded, axis=1, bitorder="little").view("<i8").ravel()
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes)], [*batch.schema.names, "code"])
 
-    return vectors.mapInArrow(code, "rep long, copies long, vector array<double>, code long")
+    return vectors.mapInArrow(code, f"rep long, copies long, vector {dict(vectors.dtypes)['vector']}, code long")
 
 
 def _linked_in_chunks(size: int, cosine: float, masks: list[int]):
@@ -170,7 +170,9 @@ def near_vectors(
     with nothing. Vectors of each length are compared among themselves. Rows without an
     id are counted as neighbours and have no group.
     """
-    e = F.col(embedding).cast("array<double>")
+    e = F.col(embedding)
+    if vectors.select(e).dtypes[0][1] != "array<float>":  # single precision is widened where it is compared
+        e = e.cast("array<double>")
     valid = F.forall(e, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(e, lambda x: x != 0)
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.when(valid, e).alias("vector"))
     key = F.when(F.col("vector").isNotNull(), F.struct(F.xxhash64("vector").alias("h"), F.hash("vector").alias("g")))

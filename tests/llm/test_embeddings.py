@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
+from marquee.llm import embeddings
 from marquee.llm.embeddings import _linked_in_chunks, embedding_groups, hamming_tables, near_vectors
 
 
@@ -89,3 +90,24 @@ def test_buckets_compared_in_one_call_stay_apart():
     assert whole.keys() == {(1, 2), (2, 2), (5, 2), (3, 1), (4, 1)}
     assert len({whole[1, 2], whole[2, 2], whole[5, 2]}) == 1 and whole[3, 1] == whole[4, 1] in (3, 4)
     assert linked(rows, 0, 1).keys() == {(1, 2), (2, 1), (5, 1), (3, 1), (4, 1)}
+
+
+def test_single_precision_is_shuffled_as_it_is(spark, monkeypatch):
+    """Half the bytes, and the same links as for the widened vectors."""
+    stored = {}
+
+    def kept(df, name, real=embeddings.keep):
+        stored[name] = dict(df.dtypes)
+        return real(df, name)
+
+    monkeypatch.setattr(embeddings, "keep", kept)
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, base + 0.1 * rng.normal(size=base.shape)]))]
+    rows += [(200, rows[0][1]), (201, None), (202, [0.0, -0.0]), (203, [1.0, None]), (204, [1.0, float("nan")]), (None, rows[1][1])]
+    single = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = sorted(map(str, near_vectors(single).collect()))
+    assert stored["distinct_vectors"]["vector"] == stored["coded_vectors"]["vector"] == "array<float>"
+    double = single.withColumn("embedding", single.embedding.cast("array<double>"))
+    assert sorted(map(str, near_vectors(double).collect())) == found
+    assert stored["coded_vectors"]["vector"] == "array<double>"
